@@ -79,7 +79,7 @@ def orphan_report(fact: DataFrame, relations: Mapping[str, tuple[str, DataFrame,
     return out
 
 
-def invalid_date_ranges(df: DataFrame, start: str, end: str) -> Column:
+def invalid_date_ranges(start: str, end: str) -> Column:
     """Reason a row's date range is invalid, or NULL when it is fine."""
     return (F.when(F.col(start).isNull(), F.lit("no_" + start))
             .when(F.col(end).isNull(), F.lit("no_" + end))
