@@ -4,6 +4,7 @@ from wharf.functions.codes import clean_label, code_prefix, extract_fields, post
 from wharf.functions.dates import add_days, completed_years, iso_month, normalize_dates, parse_date, year_of
 from wharf.functions.numbers import (
     currency_amount,
+    exact_mean_rounded,
     extract_number,
     keep_numeric,
     plain_amount,
@@ -20,6 +21,7 @@ __all__ = [
     "completed_years",
     "currency_amount",
     "decode_mixed",
+    "exact_mean_rounded",
     "extract_fields",
     "extract_number",
     "fields_to_json",

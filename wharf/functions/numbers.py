@@ -57,6 +57,15 @@ def round_half_up(c: Column | str, digits: int = 2) -> Column:
     return F.round(_col(c), digits)
 
 
+def exact_mean_rounded(c: Column | str, digits: int = 2, scale: int = 10) -> Column:
+    """Aggregate: mean rounded half away from zero, computed in decimal arithmetic.
+
+    Summing doubles in task order can land a mean that is exactly half-way (64.715) a hair
+    below or above it; a decimal sum makes the tie, and so the rounding, exact."""
+    x = _col(c).try_cast(f"decimal({10 + scale},{scale})")
+    return F.round(F.avg(x), digits).cast("double")
+
+
 def keep_numeric(c: Column | str) -> Column:
     """Predicate: the text parses as a strict decimal numeral."""
     return to_double(c).isNotNull()
