@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wharf.functions import add_days, code_prefix, parse_date, postal_department, year_of
+from wharf.functions import add_days, code_prefix, fields_to_json, parse_date, postal_department, year_of
 from wharf.operators.quality import invalid_date_ranges, orphan_report
 from wharf.operators.relational import bounded_broadcast, constant_join, top_k
 from wharf.sinks.tables import latest_per_key, overwrite_partitions, session_setting, write_bucketed
@@ -401,3 +401,14 @@ def upsert_stays_job(spark: SparkSession, source_dir: str) -> DataFrame:
     create_current_stay_table(spark, name, path)
     upsert_stay_batch(spark, name, _staging(spark, source_dir), work_path(spark, "current_stays_stage"))
     return spark.table(name).drop("year")
+
+
+STAGING_FIELDS = ["id_patient", "identifiant_organisation", "code_diagnostic", "suite_diagnostic_consultation",
+                  "date_entree", "jour_hospitalisation", "source_file", "line_no"]
+
+
+def stay_records(staging: DataFrame) -> DataFrame:
+    """Keyed records of the stay extract: the stay number as text key and the other fields as
+    a compact JSON object in table order (NULL fields left out)."""
+    return staging.select(F.col("num_hospitalisation").cast("string").alias("key"),
+                          fields_to_json(*STAGING_FIELDS).alias("value"))
