@@ -141,3 +141,11 @@ ENRICH_STAYS_WITH_FACILITY = WAREHOUSE + """
 select s.num_hospitalisation, s.identifiant_organisation, d.facility_name, coalesce(d.region, 'Unknown') as region
 from stay_staging s left join dim d on d.id = s.identifiant_organisation
 """
+
+READ_STAGING_FILES = """
+select coalesce(identifiant_organisation, '') as identifiant_organisation,
+       coalesce(raison_sociale_site, '') as raison_sociale_site, coalesce(code_postal, '') as code_postal, source_file
+from facility_staging
+"""
+
+EXTRACT_STAYS = "select * from stay_staging"

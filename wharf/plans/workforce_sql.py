@@ -162,3 +162,7 @@ select id, date_naissance, 'unmatched' from employees
 where date_naissance is null or not (regexp_full_match(date_naissance, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
    or regexp_full_match(date_naissance, '[0-9]{4}-[0-9]{2}-[0-9]{2}'))
 """
+
+EMPLOYEE_EDA_EXPORT = INTEGRATED_EMPLOYEES + """
+select employee_id, secteur, salaire, salary as salary_numeric from emp
+"""
