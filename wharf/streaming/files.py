@@ -27,7 +27,7 @@ def stream_stays(staging: DataFrame, table_path: str, checkpoint: str, available
     """Append stays from arriving extract files to the fact, partitioned by year.
 
     The file sink and checkpoint make each file's rows land exactly once across restarts."""
-    w = (load_stays(staging).select(*STAY_COLUMNS).writeStream.format("parquet").partitionBy("year")
+    w = (load_stays(staging).select(*STAY_COLUMNS).repartition("year").writeStream.format("parquet").partitionBy("year")
          .option("path", table_path).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()

@@ -64,8 +64,13 @@ def consume_topic(records: DataFrame, sink: str, checkpoint: str, available_now:
 
 
 def archive_topic(records: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Archive records as Parquet files partitioned by topic and day of ``ts``."""
-    out = records.select(*RECORD_COLUMNS, F.to_date("ts").alias("day"))
+    """Archive records as Parquet files partitioned by topic and day of ``ts``.
+
+    Each micro-batch is clustered by (topic, day) over all cores before the write, so a day
+    is written by one task as one file per batch instead of one small file per task, and the
+    many day folders are written in parallel."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    out = records.select(*RECORD_COLUMNS, F.to_date("ts").alias("day")).repartition(cores, "topic", "day")
     w = (out.writeStream.format("parquet").partitionBy("topic", "day").option("path", sink)
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
