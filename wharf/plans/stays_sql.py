@@ -131,7 +131,10 @@ select (select count(*) from facility_staging) as rows,
 UPSERT_STAYS = """
 select num_hospitalisation, id_patient, identifiant_organisation, code_diagnostic, suite_diagnostic_consultation,
        date_entree, jour_hospitalisation, source_file, line_no
-from (select *, row_number() over (partition by num_hospitalisation order by source_file desc, line_no desc) as rn
+from (select *, row_number() over (partition by num_hospitalisation order by source_file desc, line_no desc,
+        id_patient desc nulls last, identifiant_organisation desc nulls last, code_diagnostic desc nulls last,
+        suite_diagnostic_consultation desc nulls last, date_entree desc nulls last,
+        jour_hospitalisation desc nulls last) as rn
       from stay_staging where num_hospitalisation is not null)
 where rn = 1
 """

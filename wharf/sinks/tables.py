@@ -118,7 +118,10 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Se
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the greatest by ``order`` (an aggregate, pre-combined before the shuffle)."""
+    """One row per key: the greatest by ``order`` (an aggregate, pre-combined before the shuffle).
+
+    Rows tied on ``order`` are ordered by their remaining columns (NULL lowest), so the pick
+    is deterministic."""
     value_cols = [c for c in df.columns if c not in keys]
     order_struct = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in value_cols if c not in order])
     best = F.max_by(F.struct(*[F.col(c) for c in value_cols]), order_struct).alias("_best")
