@@ -31,7 +31,7 @@ def decode_mixed(content: Column | str) -> Column:
     """Bytes → text: UTF-8 when valid, else Latin-1; one trailing carriage return removed."""
     b = _col(content)
     text = F.when(F.is_valid_utf8(b), F.decode(b, "UTF-8")).otherwise(F.decode(b, "ISO-8859-1"))
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, "\r\\z", "")
 
 
 def is_latin1(content: Column | str) -> Column:

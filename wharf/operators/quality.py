@@ -108,7 +108,7 @@ def outliers(df: DataFrame, col: str, k: float = 2.0) -> DataFrame:
 
     The mean and deviation are one aggregated row broadcast to the scan."""
     stats = df.agg(F.avg(col).alias("_mean"), F.stddev_samp(col).alias("_sd"))
-    z = (F.col(col) - F.col("_mean")) / F.col("_sd")
+    z = F.try_divide(F.col(col) - F.col("_mean"), F.col("_sd"))
     return (constant_join(df, stats)
             .where(F.col(col).isNotNull() & F.col("_sd").isNotNull() & (F.col("_sd") > 0)
                    & (F.abs(F.col(col) - F.col("_mean")) > k * F.col("_sd")))
