@@ -166,3 +166,19 @@ where date_naissance is null or not (regexp_full_match(date_naissance, '[0-9]{1,
 EMPLOYEE_EDA_EXPORT = INTEGRATED_EMPLOYEES + """
 select employee_id, secteur, salaire, salary as salary_numeric from emp
 """
+
+VALIDATE_EMPLOYEES = INTEGRATED_EMPLOYEES + """
+select employee_id, list_filter([
+    case when not coalesce(nom is not null and trim(nom, ' ') <> '', false) then 'name' end,
+    case when date_naissance is null then 'birth_date' end,
+    case when annee_embauche is null then 'hire_year' end,
+    case when not coalesce(year(date_naissance) < annee_embauche, false) then 'birth_before_hire' end],
+    lambda x: x is not null) as failed,
+  len(list_filter([
+    case when not coalesce(nom is not null and trim(nom, ' ') <> '', false) then 'name' end,
+    case when date_naissance is null then 'birth_date' end,
+    case when annee_embauche is null then 'hire_year' end,
+    case when not coalesce(year(date_naissance) < annee_embauche, false) then 'birth_before_hire' end],
+    lambda x: x is not null)) = 0 as valid
+from emp
+"""
