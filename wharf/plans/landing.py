@@ -102,10 +102,12 @@ def _uri(root: str) -> str:
 
 
 def _load_id(versions: DataFrame) -> str:
-    """Deterministic id of a version set (same set → same id)."""
-    row = versions.agg(F.sha2(F.concat_ws("\n", F.sort_array(F.collect_list(
-        F.concat_ws("|", F.col("path"), timestamp_text("modified"))))), 256).alias("h")).first()
-    return row["h"][:16]
+    """Deterministic id of a version set (same set → same id), from order-independent
+    aggregates (XOR and sum of per-version hashes, count), so no task ever holds the set."""
+    h = F.xxhash64(F.col("path"), timestamp_text("modified"))
+    row = versions.agg(F.bit_xor(h).alias("x"), F.count(F.lit(1)).alias("n"),
+                       F.bit_xor(F.xxhash64(h)).alias("y")).first()
+    return f"{row['x'] & 0xFFFFFFFFFFFFFFFF:016x}{row['y'] & 0xFFFF:04x}{row['n']:x}"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -72,14 +72,15 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace only the partitions present in ``df`` and keep every other partition.
 
     ``insertInto`` ignores the writer option, so the session setting is switched to
-    dynamic around the call.  Rows are clustered by the partition columns first so each
-    partition is written by as few tasks as possible."""
+    dynamic around the call.  Rows are rebalanced by the partition columns first so each
+    partition is written by few tasks, and a partition holding a large share of the rows
+    is split by adaptive execution rather than written by one task."""
     spark = df.sparkSession
     cols = spark.table(table).columns
     part_cols = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     out = df.select(*cols)
     if part_cols:
-        out = out.repartition(*[F.col(c) for c in part_cols])
+        out = out.hint("rebalance", *part_cols)
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         out.write.insertInto(table, overwrite=True)
 
