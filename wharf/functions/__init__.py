@@ -9,6 +9,7 @@ from wharf.functions.numbers import (
     keep_numeric,
     plain_amount,
     round_half_up,
+    round_measure,
     to_double,
     to_int,
 )
@@ -34,6 +35,7 @@ __all__ = [
     "postal_department",
     "recode",
     "round_half_up",
+    "round_measure",
     "split_field",
     "stable_name",
     "timestamp_text",

@@ -57,6 +57,11 @@ def round_half_up(c: Column | str, digits: int = 2) -> Column:
     return F.round(_col(c), digits)
 
 
+def round_measure(c: Column | str, digits: int = 2, half_even: bool = False) -> Column:
+    """Round to ``digits`` decimals: half away from zero (SQL ``round``) or half to even."""
+    return F.bround(_col(c), digits) if half_even else F.round(_col(c), digits)
+
+
 def exact_mean_rounded(c: Column | str, digits: int = 2, scale: int = 10) -> Column:
     """Aggregate: mean rounded half away from zero, computed in decimal arithmetic.
 

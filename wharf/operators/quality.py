@@ -113,3 +113,21 @@ def outliers(df: DataFrame, col: str, k: float = 2.0) -> DataFrame:
             .where(F.col(col).isNotNull() & F.col("_sd").isNotNull() & (F.col("_sd") > 0)
                    & (F.abs(F.col(col) - F.col("_mean")) > k * F.col("_sd")))
             .withColumn("z", z).drop("_mean", "_sd"))
+
+
+def box_fences(df: DataFrame, col: str, k: float = 1.5, accuracy: int = 10000) -> DataFrame:
+    """Rows outside the box-plot fences ``[q1 - k*IQR, q3 + k*IQR]`` of ``col``, with the
+    fences.  Quartiles come from a bounded-memory sketch in one aggregation."""
+    q = df.agg(F.percentile_approx(F.col(col).cast("double"), [0.25, 0.75], accuracy).alias("_q"))
+    fences = q.select((F.col("_q")[0] - k * (F.col("_q")[1] - F.col("_q")[0])).alias("low_fence"),
+                      (F.col("_q")[1] + k * (F.col("_q")[1] - F.col("_q")[0])).alias("high_fence"))
+    return constant_join(df, fences).where((F.col(col) < F.col("low_fence")) | (F.col(col) > F.col("high_fence")))
+
+
+def source_file_counts(df: DataFrame, run_id: str, predicates: Mapping[str, Column] | None = None) -> DataFrame:
+    """Rows per source file of a file-backed DataFrame (from the scan's file metadata), tagged
+    with ``run_id``, plus a count per named predicate: a per-load audit."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs += [F.count_if(F.coalesce(p, F.lit(False))).alias(n) for n, p in (predicates or {}).items()]
+    return (df.withColumn("_source_file", F.col("_metadata.file_name")).groupBy("_source_file").agg(*aggs)
+            .withColumnRenamed("_source_file", "source_file").withColumn("run_id", F.lit(run_id)))

@@ -37,6 +37,36 @@ def require_fields(df: DataFrame, not_null: Sequence[str] = (), not_empty: Seque
     return df.where(cond)
 
 
+def coerce_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast columns to the given SQL types; values that do not convert become NULL.
+
+    Numbers are checked as strict numerals first (so '12d', 'NaN', '7,5' and 'DI' are NULL,
+    not 12.0 or NaN); other types go through ``try_cast``."""
+    from wharf.functions.numbers import INTEGER_NUMERAL, to_double
+
+    out = {}
+    for name, typ in types.items():
+        t = typ.lower()
+        text = F.col(name).cast("string")
+        if t in ("double", "float"):
+            out[name] = to_double(text).cast(t)
+        elif t in ("int", "integer", "bigint", "long", "smallint", "tinyint"):
+            out[name] = F.when(text.rlike(INTEGER_NUMERAL), F.trim(text)).try_cast(t)
+        else:
+            out[name] = F.col(name).try_cast(t)
+    return df.withColumns(out)
+
+
+def route_by_content(df: DataFrame, col: str, rules: Mapping[str, str], name: str = "route",
+                     unmatched: str = "unmatched") -> DataFrame:
+    """Label rows by whole-text regex rules; a row matching several rules appears once per
+    rule, a row matching none (NULL included) once with ``unmatched``."""
+    hits = F.filter(F.array(*[F.when(F.col(col).rlike(p), F.lit(label)) for label, p in rules.items()]),
+                    lambda x: x.isNotNull())
+    route = F.when(F.size(hits) > 0, hits).otherwise(F.array(F.lit(unmatched)))
+    return df.withColumn(name, F.explode(route))
+
+
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """Keep rows with no NULL in any column."""
     return df.na.drop("any")
@@ -88,6 +118,18 @@ def join_suffixed(a: DataFrame, b: DataFrame, key: str, suffixes: tuple[str, str
     return a2.join(b2, key, how)
 
 
+def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]], how: str = "inner") -> DataFrame:
+    """Join a fact to several dimensions on natural keys: ``(dim, fact_key, dim_key)`` each.
+
+    A dimension with several rows per key multiplies fact rows, as a plain join does."""
+    out = fact
+    for i, (dim, fact_key, dim_key) in enumerate(dims):
+        k = f"_dim{i}_key"
+        d = dim.withColumnRenamed(dim_key, k)
+        out = out.join(d, F.col(fact_key) == F.col(k), how).drop(k)
+    return out
+
+
 def join_enrich(df: DataFrame, reference: DataFrame, key: str) -> DataFrame:
     """Left join that adds the reference's columns (works for a stream against a static table)."""
     return df.join(reference, key, "left")
@@ -154,6 +196,24 @@ def surrogate_key(df: DataFrame, order: Sequence[Column], name: str = "id") -> D
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
+def dense_surrogate_key(df: DataFrame, order: Sequence[Column], name: str = "id") -> DataFrame:
+    """Number rows 1, 2, ... in a total order without moving the data into one task.
+
+    The rows are range-sorted and checkpointed to the reliable checkpoint folder; each
+    sorted partition's size gives its offset (a table with one row per partition, so its
+    broadcast is bounded by the partition count), and a row's id is its partition's offset
+    plus its position inside the partition."""
+    from wharf.session import cut_lineage
+
+    sorted_rows = cut_lineage(df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+                              .withColumn("_mid", F.monotonically_increasing_id()))
+    sizes = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_base"))
+    offsets = sizes.select("_pid", "_base", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
+    out = sorted_rows.join(F.broadcast(offsets), "_pid")
+    return out.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_base") + 1).cast("bigint")).drop(
+        "_pid", "_mid", "_base", "_offset")
+
+
 def hash_key(*cols: str, name: str = "id") -> Column:
     """Stable 64-bit key from a NULL-safe encoding of the natural key columns."""
     enc = F.to_json(F.array(*[F.col(c).cast("string") for c in cols]))
