@@ -23,18 +23,20 @@ def cells_import(df: DataFrame, row_key: str, family: str, mapping: Mapping[str,
     """Delimited rows → cells: one cell per mapped field (``{qualifier: column}``) under
     ``family``, every cell at ``version``; values as text, NULL as ''.
 
-    Identical source lines give identical cells, so cells are de-duplicated."""
+    Identical source lines give identical cells; :func:`store_cells` keeps one of each."""
     pairs = ", ".join(f"'{q}', coalesce(cast(`{c}` as string), '')" for q, c in mapping.items())
     long = df.selectExpr(f"`{row_key}` as row_key", f"stack({len(mapping)}, {pairs}) as (qualifier, value)")
-    cells = long.select("row_key", F.lit(family).alias("family"), "qualifier",
-                        F.lit(version).cast("bigint").alias("version"), "value")
-    return cells.dropDuplicates(CELL)
+    return long.select("row_key", F.lit(family).alias("family"), "qualifier",
+                       F.lit(version).cast("bigint").alias("version"), "value")
 
 
 def store_cells(cells: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Replace the cell table at ``path``, range-partitioned and sorted by row key."""
+    """Replace the cell table at ``path``, range-partitioned and sorted by row key.
+
+    The range exchange also clusters every cell key, so the de-duplication of cells runs
+    inside it without a second shuffle."""
     n = partitions or cells.sparkSession.sparkContext.defaultParallelism
-    (cells.repartitionByRange(n, "row_key").sortWithinPartitions(*CELL)
+    (cells.repartitionByRange(n, "row_key").dropDuplicates(CELL).sortWithinPartitions(*CELL)
      .write.mode("overwrite").parquet(path))
 
 
