@@ -214,6 +214,41 @@ def hiring_trend(employees: DataFrame) -> DataFrame:
         ((prev.isNull() | (F.col("hires") < prev)) & (nxt.isNull() | (F.col("hires") < nxt))).alias("is_valley"))
 
 
+def hiring_trend_by_sector(employees: DataFrame) -> DataFrame:
+    """Hires per sector (NULL is a sector) and year, from the sector's first to its last hire
+    year with gaps filled with 0, the change from the previous year, and peak and valley
+    flags against the neighbouring years.
+
+    Hires are counted per (sector, year) first; the filled years and the windows then run
+    over one row per sector and year, never over employee rows."""
+    hires = (employees.where(F.col("annee_embauche").isNotNull())
+             .groupBy("secteur", F.col("annee_embauche").alias("year")).agg(F.count(F.lit(1)).alias("hires")))
+    spans = hires.groupBy("secteur").agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
+    years = spans.select(F.col("secteur").alias("_s"), F.explode(F.sequence("lo", "hi")).alias("_y"))
+    cond = F.col("_s").eqNullSafe(F.col("secteur")) & (F.col("_y") == F.col("year"))
+    filled = years.join(hires, cond, "left").select(
+        F.col("_s").alias("secteur"), F.col("_y").alias("year"),
+        F.coalesce(F.col("hires"), F.lit(0)).cast("bigint").alias("hires"))
+    w = Window.partitionBy("secteur").orderBy("year")
+    prev, nxt = F.lag("hires").over(w), F.lead("hires").over(w)
+    return filled.select(
+        "secteur", F.col("year").cast("int"), "hires", (F.col("hires") - prev).alias("change"),
+        ((prev.isNull() | (F.col("hires") > prev)) & (nxt.isNull() | (F.col("hires") > nxt))).alias("is_peak"),
+        ((prev.isNull() | (F.col("hires") < prev)) & (nxt.isNull() | (F.col("hires") < nxt))).alias("is_valley"))
+
+
+def salary_box_fences(employees: DataFrame, k: float = 1.5) -> DataFrame:
+    """Employees whose known salary lies outside the box-plot fences q1 - k*IQR and
+    q3 + k*IQR, quartiles interpolated exactly over all known salaries."""
+    df = with_salary(employees)
+    q = df.agg(F.percentile(F.col("salary").cast("double"), [0.25, 0.75]).alias("_q"))
+    fences = q.select((F.col("_q")[0] - k * (F.col("_q")[1] - F.col("_q")[0])).alias("low_fence"),
+                      (F.col("_q")[1] + k * (F.col("_q")[1] - F.col("_q")[0])).alias("high_fence"))
+    out = constant_join(df.where(F.col("salary").isNotNull()), fences)
+    return out.where((F.col("salary") < F.col("low_fence")) | (F.col("salary") > F.col("high_fence"))).select(
+        "employee_id", "secteur", "salary", "low_fence", "high_fence")
+
+
 def hire_salary_corr(employees: DataFrame) -> DataFrame:
     """Pearson correlation between hire year and salary over rows where both are known."""
     df = with_salary(employees)
@@ -364,6 +399,14 @@ def hire_salary_corr_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return hire_salary_corr(integrated_from_tables(spark, source_dir))
 
 
+def hiring_trend_by_sector_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hiring_trend_by_sector(integrated_from_tables(spark, source_dir))
+
+
+def salary_box_fences_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return salary_box_fences(integrated_from_tables(spark, source_dir))
+
+
 def pay_gap_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return pay_gap(integrated_from_tables(spark, source_dir))
 

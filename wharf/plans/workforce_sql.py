@@ -182,3 +182,21 @@ select employee_id, list_filter([
     lambda x: x is not null)) = 0 as valid
 from emp
 """
+
+HIRING_TREND_BY_SECTOR = INTEGRATED_EMPLOYEES + """
+, h as (select secteur, annee_embauche as year, count(*) as hires from emp where annee_embauche is not null group by 1, 2),
+s as (select secteur, min(year) as lo, max(year) as hi from h group by 1),
+y as (select s.secteur, r.range::int as year from s, range(s.lo, s.hi + 1) r),
+f as (select y.secteur, y.year, coalesce(h.hires, 0) as hires
+      from y left join h on y.secteur is not distinct from h.secteur and y.year = h.year)
+select secteur, year, hires, hires - lag(hires) over w as change,
+  (lag(hires) over w is null or hires > lag(hires) over w) and (lead(hires) over w is null or hires > lead(hires) over w) as is_peak,
+  (lag(hires) over w is null or hires < lag(hires) over w) and (lead(hires) over w is null or hires < lead(hires) over w) as is_valley
+from f window w as (partition by secteur order by year)
+"""
+
+SALARY_BOX_FENCES = INTEGRATED_EMPLOYEES + """
+, q as (select quantile_cont(salary, 0.25) as q1, quantile_cont(salary, 0.75) as q3 from emp)
+select employee_id, secteur, salary, q1 - 1.5 * (q3 - q1) as low_fence, q3 + 1.5 * (q3 - q1) as high_fence
+from emp, q where salary is not null and (salary < q1 - 1.5 * (q3 - q1) or salary > q3 + 1.5 * (q3 - q1))
+"""
