@@ -31,7 +31,10 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "set spark.checkpoint.dir to a shared folder before running wharf jobs on a cluster"
             )
         root = tempfile.mkdtemp(prefix="wharf-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
+        try:
+            spark.conf.set(_CHECKPOINT_KEY, root)
+        except Exception:
+            pass
     spark.sparkContext.setCheckpointDir(root)
     return root
 
