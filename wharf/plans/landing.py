@@ -177,7 +177,7 @@ def ingest_people_files(spark: SparkSession, root: str, out: str, state: str) ->
         lines = spark.read.parquet(lines_path).where(F.col("load_id") == load_id)
         records = parse_people_lines(lines).withColumn("load_id", F.lit(load_id))
         with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            records.write.mode("overwrite").partitionBy("load_id", "route").parquet(out)
+            records.write.mode("overwrite").partitionBy("route", "load_id").parquet(out)
     if not _exists(spark, out):
         return spark.createDataFrame([], RECORD_SCHEMA)
     return spark.read.parquet(out).select("path", "modified", "line_no", "route", "id", "nom", "prenom", "date_text")

@@ -8,6 +8,8 @@ inside whole-stage code generation; the audits are single aggregations and anti-
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,6 +20,8 @@ from wharf.operators.relational import bounded_broadcast, constant_join, top_k
 from wharf.sinks.tables import latest_per_key, overwrite_partitions, session_setting, write_bucketed
 from wharf.session import read_table, work_path
 
+LOG = logging.getLogger("wharf.stays")
+
 STAY_COLUMNS = ["in_date", "out_date", "patient_id", "facility_id", "diagnosis_id", "year"]
 FACILITY_COLUMNS = [
     "adresse", "cedex", "code_commune", "code_postal", "commune", "complement_destinataire",
@@ -328,27 +332,42 @@ def _table_name(label: str, path: str) -> str:
     return f"{label}_{path.rsplit('-', 1)[-1]}"
 
 
+def _report(title: str, rows: DataFrame) -> None:
+    """Log a small report (a few rows by construction)."""
+    LOG.info("%s: %s", title, [tuple(r) for r in rows.collect()])
+
+
 def load_facilities_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace the facility table and return it (row count and rows per region are its report)."""
+    """Replace the facility table, report its row count and rows per region, and return it."""
     path = work_path(spark, "facilities")
-    return replace_table(_facilities(spark, source_dir), _table_name("facilities", path), path)
+    table = replace_table(_facilities(spark, source_dir), _table_name("facilities", path), path)
+    _report("facilities per region", facilities_per_region(table))
+    return table
 
 
 def load_stays_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the stay fact by year partitions and return the table."""
     path = work_path(spark, "hospitalisations")
-    return write_stays(load_stays(_staging(spark, source_dir)), _table_name("hospitalisations", path), path)
+    table = write_stays(load_stays(_staging(spark, source_dir)), _table_name("hospitalisations", path), path)
+    _report("stays per year", load_counts_per_year(table))
+    return table
 
 
 def load_diagnoses_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the diagnosis table and return it."""
     path = work_path(spark, "diagnoses")
-    return replace_table(load_diagnoses(_staging(spark, source_dir)), _table_name("diagnoses", path), path)
+    table = replace_table(load_diagnoses(_staging(spark, source_dir)), _table_name("diagnoses", path), path)
+    _report("most common first letters of diagnosis ids", diagnosis_letters(table))
+    return table
 
 
 def warehouse_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The one-row audit; the ten smallest orphan facility ids are logged beside it."""
     staging = _staging(spark, source_dir)
-    return warehouse_audit(_facilities(spark, source_dir), load_stays(staging), load_diagnoses(staging))
+    facilities, hosp = _facilities(spark, source_dir), load_stays(staging)
+    orphans = stay_orphans(hosp, facilities, load_diagnoses(staging)).where(F.col("relation") == "facility")
+    _report("orphan facility ids (up to ten)", orphans.select("sample"))
+    return warehouse_audit(facilities, hosp, load_diagnoses(staging))
 
 
 def stay_orphans_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -26,16 +26,27 @@ def session_setting(spark: SparkSession, key: str, value: str):
 
 def save_table(df: DataFrame, name: str, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (),
                mode: str = "overwrite", verify: bool = True) -> int | None:
-    """Save as a catalog table at an explicit path, refresh it and (optionally) return its row count."""
+    """Save as a catalog table at an explicit path, refresh it, and (optionally) check it.
+
+    The check counts the rows flowing into the write with an observed metric (no extra
+    job over the input) and compares it with the saved table's row count; a mismatch
+    raises.  Returns the saved row count when checked."""
+    spark = df.sparkSession
+    written = Observation(f"save_{name}")
+    if verify:
+        df = df.observe(written, F.count(F.lit(1)).alias("rows"))
     w = df.write.mode(mode).format(fmt).option("path", path)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.saveAsTable(name)
-    spark = df.sparkSession
     spark.catalog.refreshTable(name)
-    if verify:
-        return spark.table(name).count()
-    return None
+    if not verify:
+        return None
+    saved = spark.table(name).count()
+    expected = written.get["rows"]
+    if mode == "overwrite" and saved != expected:
+        raise RuntimeError(f"table {name} holds {saved} rows after writing {expected}")
+    return saved
 
 
 def create_table(spark: SparkSession, name: str, schema: str, path: str, fmt: str = "parquet",
