@@ -136,3 +136,19 @@ def test_topic_stream_restarts_without_double_counting(spark, scratch):
     topics.run(topics.stream_word_count(topics.read_topic_folder(spark, folder), table, ckpt))
     got = {r.word: r["count"] for r in spark.read.parquet(table).collect()}
     assert got == {"a": 3, "b": 1, "b\u00a0c": 1}
+
+
+def test_update_mode_word_count_matches_complete(spark, scratch):
+    folder = os.path.join(scratch, "topic")
+    ts = dt.datetime(2020, 1, 1)
+    rows = [("lines", 0, i, None, v, ts) for i, v in enumerate(["a b", "b c", " c  c ", None, ""])]
+    for i, r in enumerate(rows):
+        spark.createDataFrame([r], topics.TOPIC_SCHEMA).write.mode("append").parquet(folder)
+        if i % 2:
+            topics.run(topics.stream_word_count(topics.read_topic_folder(spark, folder, 1),
+                                                os.path.join(scratch, "upd"), os.path.join(scratch, "ck1"),
+                                                output_mode="update"))
+    topics.run(topics.stream_word_count(topics.read_topic_folder(spark, folder, 1), os.path.join(scratch, "upd"),
+                                        os.path.join(scratch, "ck1"), output_mode="update"))
+    got = {r.word: r["count"] for r in topics.current_word_counts(spark, os.path.join(scratch, "upd")).collect()}
+    assert got == {"a": 1, "b": 2, "c": 3}

@@ -85,21 +85,36 @@ def word_counts(records: DataFrame, topic: str | None = "lines", delimiter: str
 
 
 def stream_word_count(records: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
-                      every: str = "1 second") -> StreamingQuery:
-    """Complete-mode running word count; each trigger replaces the stored result table.
-
-    State holds one row per distinct word.  Replacing the table per batch is idempotent, so
-    a retried batch leaves the same table."""
+                      every: str = "1 second", output_mode: str = "complete") -> StreamingQuery:
+    """Running word count with a checkpoint.
+
+    ``complete`` (the default) replaces the stored table with every count on each trigger,
+    which is idempotent but rewrites the whole vocabulary.  ``update`` writes only the words
+    whose counts changed, into the batch's own ``batch_id`` partition (overwritten if the
+    batch is retried); :func:`current_word_counts` reads the latest count per word.  Use it
+    when the vocabulary is large."""
     counts = word_counts(records)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def replace_all(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table_path)
 
-    w = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        with session_setting(batch.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id")
+             .parquet(table_path))
+
+    sink = replace_all if output_mode == "complete" else write_changes
+    w = counts.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=every)
     return w.start()
 
 
+def current_word_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Latest count per word from an update-mode word-count table."""
+    changes = spark.read.parquet(table_path)
+    return changes.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+
+
 def stream_fan_out(records: DataFrame, archive: str, key_counts: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
     """Send every batch to two sinks: an archive of records and per-key record counts.
