@@ -152,3 +152,23 @@ def test_update_mode_word_count_matches_complete(spark, scratch):
                                         os.path.join(scratch, "ck1"), output_mode="update"))
     got = {r.word: r["count"] for r in topics.current_word_counts(spark, os.path.join(scratch, "upd")).collect()}
     assert got == {"a": 1, "b": 2, "c": 3}
+
+
+def test_failed_poll_is_invisible_and_reloaded(spark, scratch):
+    root, target, state = (os.path.join(scratch, n) for n in ("in", "lines", "state"))
+    t1, t2 = dt.datetime(2020, 3, 1, 9, 0, 0), dt.datetime(2020, 3, 2, 9, 0, 0)
+    _write(root, "/a.csv", b"1;A;B;01/01/2000\n2;C;D;02/02/2000\n", t1)
+
+    def crash(lines, load_id):
+        raise RuntimeError("simulated failure before commit")
+
+    try:
+        landing.poll_versions(spark, root, target, state, process=crash)
+    except RuntimeError:
+        pass
+    assert landing.load_log(spark, state).count() == 0
+    _write(root, "/b.csv", b"3;E;F;03/03/2000\n", t2)
+    landing.poll_versions(spark, root, target, state)
+    lines = landing.loaded_lines(spark, target, state)
+    assert sorted(r.line_no for r in lines.collect()) == [1, 1, 2]
+    assert landing.load_log(spark, state).count() == 2

@@ -123,14 +123,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def poll_versions(spark: SparkSession, root: str, target: str, state: str, glob: str | None = None) -> str | None:
+def poll_versions(spark: SparkSession, root: str, target: str, state: str, glob: str | None = None,
+                  process=None) -> str | None:
     """Load the lines of new or updated file versions under ``root`` into ``target`` and record
     each loaded version (with its line and byte counts) in ``state``.
 
-    Returns the batch's ``load_id``, or None when there was nothing new.  A version already
-    in ``state`` is never loaded again, so a rerun with no new versions changes nothing.
-    Lines and log rows are written into the batch's ``load_id`` partition with dynamic
-    overwrite, so committing the same batch twice replaces rather than duplicates it."""
+    ``state`` is the commit log: a batch's lines (and whatever ``process(lines, load_id)``
+    writes) go into the batch's ``load_id`` partition first, and the batch counts only once
+    its versions are appended to ``state``.  Readers keep committed batches only, so a batch
+    that failed half-way stays invisible and its versions are picked up again by the next
+    poll.  A version already committed is never loaded again; a rerun with no new versions
+    changes nothing.  Returns the committed ``load_id``, or None when nothing was new."""
     listed = list_versions(spark, root, glob)
     done = _read_or_empty(spark, state, LOG_SCHEMA).select("path", "modified")
     new = listed.join(done, ["path", "modified"], "left_anti").select("path", "modified").persist()
@@ -142,6 +145,8 @@ def poll_versions(spark: SparkSession, root: str, target: str, state: str, glob:
         with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             lines.write.mode("overwrite").partitionBy("load_id").parquet(target)
             written = spark.read.parquet(target).where(F.col("load_id") == load_id)
+            if process is not None:
+                process(written, load_id)
             log = written.groupBy("path", "modified").agg(F.count(F.lit(1)).alias("lines"),
                                                           F.sum(F.length("content")).cast("bigint").alias("bytes"))
             log.withColumn("load_id", F.lit(load_id)).write.mode("overwrite").partitionBy("load_id").parquet(state)
@@ -150,6 +155,12 @@ def poll_versions(spark: SparkSession, root: str, target: str, state: str, glob:
         new.unpersist()
 
 
+def committed(spark: SparkSession, data: str, state: str) -> DataFrame:
+    """Rows of a batch-partitioned output whose batch is committed in ``state``."""
+    ids = _read_or_empty(spark, state, LOG_SCHEMA).select("load_id").distinct()
+    return spark.read.parquet(data).join(F.broadcast(ids), "load_id", "left_semi")
+
+
 def incremental_file_load(spark: SparkSession, root: str, target: str, state: str,
                           glob: str | None = None) -> DataFrame:
     """One poll of the incremental file load; returns the load log of every version loaded so far."""
@@ -157,6 +168,11 @@ def incremental_file_load(spark: SparkSession, root: str, target: str, state: st
     return load_log(spark, state)
 
 
+def loaded_lines(spark: SparkSession, target: str, state: str) -> DataFrame:
+    """Every line of every committed file version."""
+    return committed(spark, target, state).drop("load_id")
+
+
 def load_log(spark: SparkSession, state: str) -> DataFrame:
     """Every loaded file version with its line and byte counts."""
     return _read_or_empty(spark, state, LOG_SCHEMA).select("path", "modified", "lines", "bytes")
@@ -170,17 +186,19 @@ def ingest_people_files(spark: SparkSession, root: str, out: str, state: str) ->
     """One poll of the people file flow: list '.csv' files, read each new or changed version
     once, split into records, skip headers and empty lines, route by date format, extract
     the fields, and land the records as Parquet files per route.  Source files are left in
-    place.  Returns every record landed so far."""
+    place.  The records of a batch are landed before the batch is committed, so a failure
+    never leaves a committed batch without its records.  Returns every committed record."""
     lines_path = out.rstrip("/") + "_lines"
-    load_id = poll_versions(spark, root, lines_path, state, glob="*.csv")
-    if load_id is not None:
-        lines = spark.read.parquet(lines_path).where(F.col("load_id") == load_id)
+
+    def land(lines: DataFrame, load_id: str) -> None:
         records = parse_people_lines(lines).withColumn("load_id", F.lit(load_id))
-        with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            records.write.mode("overwrite").partitionBy("route", "load_id").parquet(out)
-    if not _exists(spark, out):
+        records.write.mode("overwrite").partitionBy("route", "load_id").parquet(out)
+
+    poll_versions(spark, root, lines_path, state, glob="*.csv", process=land)
+    if not _exists(spark, out) or not _exists(spark, state):
         return spark.createDataFrame([], RECORD_SCHEMA)
-    return spark.read.parquet(out).select("path", "modified", "line_no", "route", "id", "nom", "prenom", "date_text")
+    return committed(spark, out, state).select("path", "modified", "line_no", "route", "id", "nom", "prenom",
+                                               "date_text")
 
 
 def file_name(path_col: str = "path"):
