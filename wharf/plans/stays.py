@@ -431,3 +431,24 @@ def stay_records(staging: DataFrame) -> DataFrame:
     a compact JSON object in table order (NULL fields left out)."""
     return staging.select(F.col("num_hospitalisation").cast("string").alias("key"),
                           fields_to_json(*STAGING_FIELDS).alias("value"))
+
+
+def load_warehouse(spark: SparkSession, staging: DataFrame, register: DataFrame, departments: DataFrame,
+                   base_path: str, suffix: str = "") -> DataFrame:
+    """Load the whole warehouse, then audit what was saved.
+
+    Replaces the facility and diagnosis tables, loads the stay fact by year partitions, and
+    returns the one-row audit computed from the saved catalog tables (not from the staging
+    plans), so the audit checks what readers will see."""
+    names = {t: f"{t}{suffix}" for t in ("facilities", "hospitalisations", "diagnoses")}
+    facilities = replace_table(load_facilities(register, departments), names["facilities"],
+                               f"{base_path}/facilities")
+    hosp = write_stays(load_stays(staging), names["hospitalisations"], f"{base_path}/hospitalisations")
+    diagnoses = replace_table(load_diagnoses(staging), names["diagnoses"], f"{base_path}/diagnoses")
+    return warehouse_audit(facilities, hosp, diagnoses)
+
+
+def load_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = work_path(spark, "warehouse")
+    return load_warehouse(spark, _staging(spark, source_dir), read_table(spark, source_dir, "facility_staging"),
+                          read_table(spark, source_dir, "departments"), base, "_" + base.rsplit("-", 1)[-1])
