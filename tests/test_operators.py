@@ -107,3 +107,19 @@ def test_stream_emit_and_source_file_counts(spark, scratch):
     audit = quality.source_file_counts(spark.read.text(folder), "run-1", {"has_x": F.col("value").contains("x")})
     assert sorted((r.source_file, r.rows, r.has_x, r.run_id) for r in audit.collect()) == [
         ("one.txt", 2, 2, "run-1"), ("two.txt", 1, 0, "run-1")]
+
+
+def test_tune_for_scale_only_fills_gaps(spark):
+    from wharf.session import tune_for_scale
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    applied = {}
+    try:
+        applied = tune_for_scale(spark, total_cores=4, input_bytes=10 * (256 << 20))
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) >= 12
+        assert all(spark.conf.get(k) == v for k, v in applied.items())
+    finally:
+        for key in applied:
+            if key != "spark.sql.shuffle.partitions":
+                spark.conf.unset(key)
+        spark.conf.set("spark.sql.shuffle.partitions", before)

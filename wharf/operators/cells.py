@@ -33,11 +33,12 @@ def cells_import(df: DataFrame, row_key: str, family: str, mapping: Mapping[str,
 def store_cells(cells: DataFrame, path: str, partitions: int | None = None) -> None:
     """Replace the cell table at ``path``, range-partitioned and sorted by row key.
 
-    The range exchange also clusters every cell key, so the de-duplication of cells runs
-    inside it without a second shuffle."""
-    n = partitions or cells.sparkSession.sparkContext.defaultParallelism
-    (cells.repartitionByRange(n, "row_key").dropDuplicates(CELL).sortWithinPartitions(*CELL)
-     .write.mode("overwrite").parquet(path))
+    Without an explicit count the range exchange uses the session's shuffle partitions and
+    adaptive execution merges small ranges, so file sizes follow the data volume.  The
+    range exchange also clusters every cell key, so the de-duplication of cells runs inside
+    it without a second shuffle."""
+    ranged = cells.repartitionByRange(partitions, "row_key") if partitions else cells.repartitionByRange("row_key")
+    (ranged.dropDuplicates(CELL).sortWithinPartitions(*CELL).write.mode("overwrite").parquet(path))
 
 
 def current_cells(writes: DataFrame) -> DataFrame:

@@ -59,3 +59,34 @@ def table_path(source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a source folder."""
     return spark.read.parquet(table_path(source_dir, name))
+
+
+# Settings for large inputs: adaptive execution sizes shuffle partitions from measured data,
+# splits skewed join partitions and rebalanced writes, and scans split files into
+# partitions that fit comfortably in executor memory.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def tune_for_scale(spark: SparkSession, total_cores: int | None = None, input_bytes: int | None = None) -> dict:
+    """Apply :data:`SCALE_SETTINGS` where the session has not set them, and size the initial
+    shuffle partition count from the cluster (3 per core) and the input (one per 256 MB),
+    whichever is larger; adaptive execution then merges partitions that turn out small.
+    Returns the settings applied."""
+    applied = {}
+    for key, value in SCALE_SETTINGS.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+            applied[key] = value
+    cores = total_cores or spark.sparkContext.defaultParallelism
+    wanted = max(3 * cores, (input_bytes or 0) // (256 << 20))
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) < wanted:
+        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+        applied["spark.sql.shuffle.partitions"] = str(wanted)
+    return applied
