@@ -285,27 +285,34 @@ def upsert_stay_batch(spark: SparkSession, table: str, batch: DataFrame, stage_p
     """Merge one batch of staging lines into the year-partitioned current-stay ``table``.
 
     Only year partitions the batch touches are rewritten: the years of its new rows and the
-    years where replaced rows lived.  The merged rows are staged first, because a table
-    cannot be overwritten from a plan that still reads it; a partition that the merge
-    empties is dropped from the catalog table."""
+    years where the rows they replace live.  Those years (one value per partition, so a
+    bounded list) are fixed before anything is written and become a partition filter on
+    the table scan.  The merged rows are staged first, because a table cannot be
+    overwritten from a plan that still reads it; a touched partition left without rows is
+    dropped from the catalog table."""
     cols = spark.table(table).columns
-    new = stays_change_year(current_stays(batch)).select(*cols)
-    target = spark.table(table)
-    replaced = target.join(new.select("num_hospitalisation"), "num_hospitalisation", "left_semi")
-    touched = new.select("year").union(replaced.select("year")).distinct()
-    affected = target.join(touched, target["year"].eqNullSafe(touched["year"]), "left_semi")
-    merged = current_stays(affected.unionByName(new).drop("year"))
-    merged = stays_change_year(merged).select(*cols)
-    merged.write.mode("overwrite").parquet(stage_path)
+    new = stays_change_year(current_stays(batch)).select(*cols).persist()
+    try:
+        target = spark.table(table)
+        replaced = target.join(new.select("num_hospitalisation"), "num_hospitalisation", "left_semi")
+        touched = [r["year"] for r in new.select("year").union(replaced.select("year")).distinct().collect()]
+        if not touched:
+            return
+        known = [y for y in touched if y is not None]
+        in_touched = F.col("year").isin(known) if known else F.lit(False)
+        if None in touched:
+            in_touched = in_touched | F.col("year").isNull()
+        affected = target.where(in_touched)
+        merged = stays_change_year(current_stays(affected.unionByName(new).drop("year"))).select(*cols)
+        merged.write.mode("overwrite").parquet(stage_path)
+    finally:
+        new.unpersist()
     staged = spark.read.parquet(stage_path)
     overwrite_partitions(staged, table)
-    emptied = touched.join(staged.select("year").distinct(), touched["year"].eqNullSafe(staged["year"]), "left_anti")
-    for row in emptied.collect():
-        value = "NULL" if row["year"] is None else int(row["year"])
-        if value == "NULL":
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (year = '__HIVE_DEFAULT_PARTITION__')")
-        else:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (year = {value})")
+    kept = {r["year"] for r in staged.select("year").distinct().collect()}
+    for year in set(touched) - kept:
+        value = "'__HIVE_DEFAULT_PARTITION__'" if year is None else int(year)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (year = {value})")
     spark.catalog.refreshTable(table)
 
 
