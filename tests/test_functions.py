@@ -97,6 +97,7 @@ def test_decode_mixed(spark):
 
 
 def test_fields_to_json_and_stable_name(spark):
+    # Made-up people rows, one with mis-decoded text and a quote.
     df = spark.createDataFrame([(1, "Dupont", None, "01/02/2000"), (2, "Ã©\"q", "é", None)],
                                "id bigint, nom string, prenom string, date_naissance string")
     js = [r.j for r in df.select(fields_to_json("id", "nom", "prenom", "date_naissance").alias("j")).collect()]

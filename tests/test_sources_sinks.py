@@ -11,6 +11,7 @@ from wharf import sinks, sources
 from wharf.plans import databases
 from wharf.sources.delimited import declare_staging_table
 
+# Made-up people rows with odd text (separator inside a field, empty and padded names).
 ROWS = [(1, "Dupont", "é;x", None), (2, "", " lead", "01/02/2000"), (3, None, "trail ", "2000-01-02")]
 SCHEMA = "id bigint, nom string, prenom string, date_naissance string"
 
