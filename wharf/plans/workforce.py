@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from wharf.functions import completed_years, extract_number, fields_to_json, normalize_dates
 from wharf.operators import stats
 from wharf.operators.quality import outliers, validate_quarantine
-from wharf.operators.relational import constant_join, top_k
+from wharf.operators.relational import constant_join, route_by_content, top_k
 from wharf.session import read_table, work_path
 from wharf.sinks import write_csv, write_csv_single, write_json_lines, write_parquet, write_partitioned
 from wharf.sources import scan_csv_encoded, scan_csv_infer, scan_csv_schema
@@ -285,17 +285,20 @@ def salary_outliers(employees: DataFrame, k: float = 2.0) -> DataFrame:
     return outliers(df, "salary", k).select("employee_id", "secteur", "salary", "z")
 
 
-EMPLOYEE_RULES = {
-    "name": lambda: F.col("nom").isNotNull() & (F.trim(F.col("nom")) != ""),
-    "birth_date": lambda: F.col("date_naissance").isNotNull(),
-    "hire_year": lambda: F.col("annee_embauche").isNotNull(),
-    "birth_before_hire": lambda: F.year("date_naissance") < F.col("annee_embauche"),
-}
+def employee_rules() -> dict:
+    """Quarantine rules for integrated employees, in reporting order; a rule fails when its
+    check is false or NULL."""
+    return {
+        "name": F.col("nom").isNotNull() & (F.trim(F.col("nom")) != ""),
+        "birth_date": F.col("date_naissance").isNotNull(),
+        "hire_year": F.col("annee_embauche").isNotNull(),
+        "birth_before_hire": F.year("date_naissance") < F.col("annee_embauche"),
+    }
 
 
 def validate_employees(employees: DataFrame) -> DataFrame:
     """Each integrated row with the names of the rules it fails and whether it is valid."""
-    return validate_quarantine(employees, {k: v() for k, v in EMPLOYEE_RULES.items()})
+    return validate_quarantine(employees, employee_rules())
 
 
 def split_valid(checked: DataFrame, valid_path: str, quarantine_path: str) -> None:
@@ -322,10 +325,7 @@ DATE_ROUTES = {
 
 def route_by_date_format(people: DataFrame, rules: dict[str, str] = DATE_ROUTES) -> DataFrame:
     """One row per (row, matching route); a row matching none is routed 'unmatched'."""
-    matches = F.filter(F.array(*[F.when(F.col("date_naissance").rlike(p), F.lit(name)) for name, p in rules.items()]),
-                       lambda x: x.isNotNull())
-    route = F.when(F.size(matches) > 0, matches).otherwise(F.array(F.lit("unmatched")))
-    return people.select("id", "date_naissance", F.explode(route).alias("route"))
+    return route_by_content(people.select("id", "date_naissance"), "date_naissance", rules)
 
 
 def employee_eda_export(spark: SparkSession, integrated_csv: str, export_path: str, stats_path: str) -> DataFrame:
