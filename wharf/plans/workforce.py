@@ -62,11 +62,18 @@ def integrate_employees(people: DataFrame, jobs: DataFrame, pay: DataFrame) -> D
 
 
 def integrate_employee_files(spark: SparkSession, people_path: str, jobs_path: str, pay_path: str,
-                             out_path: str) -> DataFrame:
-    """Read the three feed files, integrate them, export one CSV file with a header (replacing
-    the previous export) and return the exported rows read back."""
+                             out_path: str, single_file: bool = True) -> DataFrame:
+    """Read the three feed files, integrate them, export a CSV with a header (replacing the
+    previous export) and return the exported rows read back.
+
+    ``single_file`` exports one file for people who open it by hand (the join still runs in
+    parallel; only the final write is one task); set it to False for large feeds to write
+    one part per task."""
     df = integrate_employees(read_people(spark, people_path), read_jobs(spark, jobs_path), read_pay(spark, pay_path))
-    write_csv_single(df, out_path, header=True, sep=",")
+    if single_file:
+        write_csv_single(df, out_path, header=True, sep=",")
+    else:
+        write_csv(df, out_path, header=True, sep=",")
     return read_integrated_csv(spark, out_path)
 
 
