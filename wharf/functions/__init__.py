@@ -13,7 +13,8 @@ from wharf.functions.numbers import (
     to_double,
     to_int,
 )
-from wharf.functions.records import decode_mixed, fields_to_json, is_latin1, stable_name, timestamp_text
+from wharf.functions.records import (decode_mixed, fields_to_json, is_latin1, repair_mojibake, stable_name,
+                                    timestamp_text)
 
 __all__ = [
     "add_days",
@@ -34,6 +35,7 @@ __all__ = [
     "plain_amount",
     "postal_department",
     "recode",
+    "repair_mojibake",
     "round_half_up",
     "round_measure",
     "split_field",

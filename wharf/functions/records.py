@@ -37,3 +37,15 @@ def decode_mixed(content: Column | str) -> Column:
 def is_latin1(content: Column | str) -> Column:
     """True when the bytes are not valid UTF-8 (so they were read as Latin-1)."""
     return ~F.is_valid_utf8(_col(content))
+
+
+def repair_mojibake(c: Column | str) -> Column:
+    """Undo UTF-8 text that was decoded as Latin-1 ('RÃ©union' → 'Réunion').
+
+    The text is re-encoded as Latin-1; when that is lossless, yields valid UTF-8 and changes
+    the text, the UTF-8 reading is returned, else the text as it is."""
+    t = _col(c)
+    raw = F.encode(t, "ISO-8859-1")
+    lossless = F.decode(raw, "ISO-8859-1") == t
+    fixed = F.decode(raw, "UTF-8")
+    return F.when(lossless & F.is_valid_utf8(raw) & (fixed != t), fixed).otherwise(t)
