@@ -172,3 +172,19 @@ def test_failed_poll_is_invisible_and_reloaded(spark, scratch):
     lines = landing.loaded_lines(spark, target, state)
     assert sorted(r.line_no for r in lines.collect()) == [1, 1, 2]
     assert landing.load_log(spark, state).count() == 2
+
+
+def test_readmissions_ignore_repeated_lines(spark):
+    d = dt.date
+    rows = [
+        (d(2020, 1, 1), d(2020, 1, 5), 1, "F1", "A1", 2020),
+        (d(2020, 1, 1), d(2020, 1, 5), 1, "F1", "A1", 2020),   # the same stay delivered twice
+        (d(2020, 2, 4), d(2020, 2, 6), 1, "F2", "A1", 2020),   # 30 days after discharge: readmission
+        (d(2020, 3, 10), d(2020, 3, 12), 1, "F2", "A1", 2020),  # 33 days later: not one
+        (d(2020, 1, 1), d(2019, 12, 1), 2, "F1", "A1", 2020),   # ends before it starts
+        (d(2020, 1, 3), None, 2, "F1", "A1", 2020),             # no discharge date: not counted
+    ]
+    df = spark.createDataFrame(rows, "in_date date, out_date date, patient_id bigint, facility_id string, "
+                                     "diagnosis_id string, year int")
+    got = {(r.facility_id, r.year): (r.stays, r.readmitted) for r in stays.stay_readmissions(df).collect()}
+    assert got == {("F1", 2020): (3, 2), ("F2", 2020): (2, 0)}

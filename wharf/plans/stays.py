@@ -203,6 +203,27 @@ def facility_stay_ranking(stays: DataFrame, facilities: DataFrame, k: int = 5) -
             .where(F.col("position") <= k))
 
 
+def stay_readmissions(stays: DataFrame, days: int = 30) -> DataFrame:
+    """Readmissions per facility and admission year: stays with both dates known, and those
+    followed by another stay of the same patient starting 0 to ``days`` days after discharge.
+
+    The next stay of a patient is the one with the next later admission date, so repeated
+    lines of the same stay never readmit each other.  It is found over the patient's distinct
+    admission days (a window over at most one row per day, however many stays a patient
+    has), then joined back to the stays on (patient, day)."""
+    known = stays.where(F.col("patient_id").isNotNull() & F.col("in_date").isNotNull()
+                        & F.col("out_date").isNotNull())
+    starts = known.select(F.col("patient_id").alias("_p"), F.col("in_date").alias("_d")).distinct()
+    w = Window.partitionBy("_p").orderBy("_d")
+    following = starts.withColumn("_next", F.lead("_d").over(w))
+    joined = known.join(following, (F.col("patient_id") == F.col("_p")) & (F.col("in_date") == F.col("_d")), "left")
+    gap = F.datediff(F.col("_next"), F.col("out_date"))
+    readmitted = F.col("_next").isNotNull() & (gap >= 0) & (gap <= days)
+    return joined.groupBy("facility_id", "year").agg(
+        F.count(F.lit(1)).alias("stays"), F.count_if(readmitted).alias("readmitted")).withColumn(
+        "readmission_rate", F.try_divide(F.col("readmitted").cast("double"), F.col("stays")))
+
+
 def stay_length_by_family(stays: DataFrame) -> DataFrame:
     """Stays and mean/min/max length of stay per diagnosis family and year."""
     family = F.when(F.col("diagnosis_id") != "", F.substring("diagnosis_id", 1, 1))
@@ -394,6 +415,10 @@ def facility_stay_ranking_job(spark: SparkSession, source_dir: str) -> DataFrame
     return facility_stay_ranking(load_stays(_staging(spark, source_dir)), _facilities(spark, source_dir))
 
 
+def stay_readmissions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stay_readmissions(load_stays(_staging(spark, source_dir)))
+
+
 def stay_length_by_family_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return stay_length_by_family(load_stays(_staging(spark, source_dir)))
 

@@ -152,3 +152,15 @@ from facility_staging
 """
 
 EXTRACT_STAYS = "select * from stay_staging"
+
+STAY_READMISSIONS = WAREHOUSE + """
+, k as (select * from hosp where patient_id is not null and in_date is not null and out_date is not null),
+d as (select patient_id, in_date, lead(in_date) over (partition by patient_id order by in_date) as next_in
+      from (select distinct patient_id, in_date from k))
+select k.facility_id, k.year, count(*) as stays,
+       count(*) filter (where d.next_in is not null and d.next_in - k.out_date between 0 and 30) as readmitted,
+       (count(*) filter (where d.next_in is not null and d.next_in - k.out_date between 0 and 30))::double / count(*)
+         as readmission_rate
+from k join d on d.patient_id = k.patient_id and d.in_date = k.in_date
+group by 1, 2
+"""
