@@ -18,6 +18,7 @@ from wharf.functions import decode_mixed, is_latin1, stable_name, timestamp_text
 from wharf.sinks.tables import session_setting
 from wharf.session import read_table
 from wharf.sources import file_inventory
+from wharf.sources.files import qualified_root
 
 LINE_SCHEMA = "path STRING, modified TIMESTAMP_NTZ, line_no INT, content BINARY"
 LOG_SCHEMA = "path STRING, modified TIMESTAMP_NTZ, lines BIGINT, bytes BIGINT, load_id STRING"
@@ -77,7 +78,7 @@ def read_versions(spark: SparkSession, root: str, versions: DataFrame, glob: str
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(root)
-    base = _uri(root)
+    base = qualified_root(spark, root)
     rel = F.substring(F.col("path"), len(base) + 1, 1 << 30)
     files = files.select(rel.alias("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
                          "content")
@@ -94,13 +95,6 @@ def read_versions(spark: SparkSession, root: str, versions: DataFrame, glob: str
                            F.encode(F.col("_line"), "ISO-8859-1").alias("content"))
 
 
-def _uri(root: str) -> str:
-    root = root.rstrip("/")
-    if "://" in root or root.startswith("file:"):
-        return root
-    return "file:" + root
-
-
 def _load_id(versions: DataFrame) -> str:
     """Deterministic id of a version set (same set → same id), from order-independent
     aggregates (XOR and sum of per-version hashes, count), so no task ever holds the set."""

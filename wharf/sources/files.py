@@ -15,7 +15,7 @@ def file_inventory(spark: SparkSession, root: str, recursive: bool = True, glob:
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(root)
-    base = F.regexp_replace(F.lit(_uri_root(root)), "/+$", "")
+    base = F.lit(qualified_root(spark, root))
     full = F.col("path")
     rel = F.when(full.startswith(base), F.substring(full, F.length(base) + 1, 1 << 30)).otherwise(full)
     return df.select(
@@ -26,7 +26,11 @@ def file_inventory(spark: SparkSession, root: str, recursive: bool = True, glob:
     )
 
 
-def _uri_root(root: str) -> str:
-    if "://" in root or root.startswith("file:"):
-        return root
-    return "file:" + root
+def qualified_root(spark: SparkSession, root: str) -> str:
+    """The folder as file listings spell it: qualified with the file system of the session's
+    Hadoop configuration (``file:/…`` locally, ``hdfs://…`` or an object store on a cluster),
+    without a trailing slash."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(path).toString().rstrip("/")
