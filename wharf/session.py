@@ -8,7 +8,6 @@ temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,7 +52,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def table_path(source_dir: str, name: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
-    return os.path.join(source_dir, f"{name}.parquet")
+    return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
