@@ -162,6 +162,17 @@ def publish_records(df: DataFrame, servers: str, topic: str) -> None:
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 
+def publish_stream(df: DataFrame, servers: str, topic: str, checkpoint: str,
+                   available_now: bool = False) -> StreamingQuery:
+    """Continuously publish ``key``/``value`` text records of a streaming DataFrame to a Kafka
+    topic (needs the Kafka connector); the checkpoint makes restarts resume where they left."""
+    w = (df.select(F.col("key").cast("string"), F.col("value").cast("string")).writeStream.format("kafka")
+         .option("kafka.bootstrap.servers", servers).option("topic", topic)
+         .option("checkpointLocation", checkpoint))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+    return w.start()
+
+
 def publish_to_folder(df: DataFrame, path: str, partitions: int = 8) -> None:
     """Write keyed records to a topic folder: one sub-folder per partition, every record of a
     key in the partition chosen by the key's hash (NULL keys spread round-robin)."""
