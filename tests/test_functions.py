@@ -108,3 +108,13 @@ def test_fields_to_json_and_stable_name(spark):
         .alias("n")).first().n
     expected = "people_" + hashlib.sha256(b"/a/b.csv|2020-01-02 03:04:05.000000|7").hexdigest() + ".json"
     assert named == expected
+
+
+def test_extract_fields_with_matched_flag(spark):
+    from wharf.functions import extract_fields
+
+    df = one_col(spark, ["12;Dupont;Jo", "x;Y", None])
+    cols = extract_fields("v", {"id": r"^([0-9]+);", "nom": r"^[^;]*;([^;]*)"})
+    rows = df.select("v", *[c.alias(n) for n, c in cols.items()]).collect()
+    assert {r.v: (r.id, r.nom, r.matched) for r in rows} == {
+        "12;Dupont;Jo": ("12", "Dupont", True), "x;Y": (None, "Y", False), None: (None, None, False)}

@@ -48,12 +48,18 @@ def recode(c: Column | str, mapping: Mapping[str, str], default: str | None = No
     return expr.otherwise(F.lit(default))
 
 
-def extract_fields(c: Column | str, patterns: Mapping[str, str]) -> dict[str, Column]:
-    """One column per regex (first group, NULL when the pattern does not match)."""
+def extract_fields(c: Column | str, patterns: Mapping[str, str], matched: str | None = "matched") -> dict[str, Column]:
+    """One column per regex (its first group, NULL when the pattern does not match), plus a
+    ``matched`` flag that is true when every pattern matched."""
     c = _col(c)
     out = {}
+    every = F.lit(True)
     for name, pattern in patterns.items():
-        out[name] = F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1))
+        hit = F.coalesce(c.rlike(pattern), F.lit(False))
+        out[name] = F.when(hit, F.regexp_extract(c, pattern, 1))
+        every = every & hit
+    if matched:
+        out[matched] = every
     return out
 
 
