@@ -113,6 +113,7 @@ def test_fields_to_json_and_stable_name(spark):
 def test_extract_fields_with_matched_flag(spark):
     from wharf.functions import extract_fields
 
+    # Made-up people records.
     df = one_col(spark, ["12;Dupont;Jo", "x;Y", None])
     cols = extract_fields("v", {"id": r"^([0-9]+);", "nom": r"^[^;]*;([^;]*)"})
     rows = df.select("v", *[c.alias(n) for n, c in cols.items()]).collect()
