@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from wharf.operators import quality, relational, text
@@ -123,3 +124,33 @@ def test_tune_for_scale_only_fills_gaps(spark):
             if key != "spark.sql.shuffle.partitions":
                 spark.conf.unset(key)
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_small_relational_and_stat_helpers(spark):
+    from wharf.operators import stats
+
+    df = spark.createDataFrame([(1, "a", 10.0), (2, "b", None), (3, None, 30.0), (3, None, 30.0)],
+                               "id int, k string, v double")
+    assert relational.project_rename(df, {"key": "k", "ident": "id"}).columns == ["key", "ident"]
+    derived = relational.derive_columns(df, {"v2": "v * 2", "one": F.lit(1)}).where("id = 1").first()
+    assert (derived.v2, derived.one) == (20.0, 1)
+    assert relational.require_fields(df, not_null=["v"], not_empty=["k"]).count() == 1
+    look = spark.createDataFrame([("a", "A")], "code string, label string")
+    labels = {r.id: r.label for r in relational.join_lookup_default(df, look, F.col("k"), "code", "label",
+                                                                     "Unknown").collect()}
+    assert labels == {1: "A", 2: "Unknown", 3: "Unknown"}
+    other = spark.createDataFrame([(1, "x")], "id int, k string")
+    assert set(relational.join_suffixed(df, other, "id").columns) == {"id", "k_x", "v", "k_y"}
+    assert relational.union_all([df.select("id"), other]).count() == 5
+    assert relational.union_distinct([df.select("id"), other.select("id")]).count() == 3
+    keys = df.select(relational.hash_key("id", "k")).collect()
+    assert keys[2][0] == keys[3][0] and len({r[0] for r in keys}) == 3
+    g = stats.global_stats(df, "v").first()
+    assert (g["mean"], g["min"], g["max"], g["span"]) == (pytest.approx(70 / 3), 10.0, 30.0, 20.0)
+    per = {r.k: (r["sum"], r["count"]) for r in stats.group_stats(df, ["k"], "v").collect()}
+    assert per == {"a": (10.0, 1), "b": (None, 1), None: (60.0, 2)}
+    assert stats.group_having(stats.group_count(df, ["k"]), "n", 2).count() == 1
+    assert stats.count_distinct(df, ["k"]).first()[0] == 2
+    assert tuple(stats.most_frequent(df, "k").first()) == (None, 2)
+    summary = {r.statistic: r.value for r in stats.summary_approx(df, "v").collect()}
+    assert summary["count"] == 3 and summary["min"] == 10.0 and summary["50%"] == 30.0
