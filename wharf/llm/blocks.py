@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _MULTIPLIER = 0x9E3779B97F4A7C13
 _U64 = (1 << 64) - 1
 
@@ -72,7 +72,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each run of 64-bit values; equal runs give equal hashes wherever they stand."""
-    power, inverse = _powers(1 << max(20, (len(values) + 1).bit_length()))
+    power, inverse = _powers(1 << max(18, (len(values) + 1).bit_length()))
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[:len(values)], out=total[1:])
     return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
