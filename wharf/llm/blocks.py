@@ -6,7 +6,7 @@ block size (or the longest single document) and not the partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -70,12 +70,23 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return run(_MULTIPLIER), run(pow(_MULTIPLIER, -1, 1 << 64))
 
 
-def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each run of 64-bit values; equal runs give equal hashes wherever they stand."""
+def run_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and ends to the 64-bit hashes of those runs of 64-bit values; equal runs give
+    equal hashes wherever they stand."""
     power, inverse = _powers(1 << max(18, (len(values) + 1).bit_length()))
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[:len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return lambda starts, ends: mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of runs of 64-bit values."""
+    return run_hasher(values)(starts, ends)
+
+
+def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and ends to the 64-bit hashes of those byte spans."""
+    return run_hasher(_LETTERS[data])
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
