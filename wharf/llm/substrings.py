@@ -1,9 +1,9 @@
 """Repeated passages: every byte that a 100-byte string covers which also starts earlier in the corpus.
 
 Equal strings are brought together by anchors.  Of the 32-byte grams in a 100-byte string, the one that
-hashes lowest is its anchor, so equal strings have equal anchors in the same place.  An anchor's surroundings
-hold all strings that it may be the anchor of.  Anchors are dealt out by hash once.  Where all surroundings of
-an anchor agree, only their first occurrence is new.  Where they differ, one text of each kind is compared:
+hashes lowest is its anchor, so equal strings have equal anchors.  Neighbouring strings with one anchor form a
+stretch.  Stretches are dealt out by anchor once.  Where all stretches of an anchor agree, only their first
+occurrence is new.  Where they differ, one text of each kind is compared:
 
 The texts of an anchor are joined and suffix-sorted, which gives their Burrows-Wheeler transform.  Intervals
 of suffixes are then extended backward, breadth first.  An interval of strings of length l that reaches a new
@@ -39,78 +39,78 @@ def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def anchors(block: Block, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Document (in the block), place, gram hash and surroundings' hash of the anchors of a block."""
-    n, width = len(block.data), length - GRAM + 1
-    if n < length:
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) * 2
+def stretches(block: Block, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """Document (in the block), start, end, anchor hash and own hash of the stretches of a block."""
+    if len(block.data) < length:
+        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
     hashes = span_hasher(block.data)
-    starts = np.arange(n - GRAM + 1)
-    gram = hashes(starts, starts + GRAM) | np.uint64(1)
-    least = sliding(gram, width, np.minimum)
+    starts = np.arange(len(block.data) - GRAM + 1)
+    bits = np.uint64(len(block.data).bit_length())
+    key = hashes(starts, starts + GRAM) >> bits << bits | starts.astype(np.uint64)  # of equal grams, the first one counts
+    anchor = (sliding(key, length - GRAM + 1, np.minimum) & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64)
     doc = np.repeat(np.arange(len(block.bounds) - 1), np.diff(block.bounds))
-    least[doc[:len(least)] != doc[length - 1:]] = 0  # not within one document
-    edge = np.zeros(width - 1, np.uint64)
-    place = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), width, np.maximum) == gram)
-    own = doc[place]
-    lo = np.maximum(place - width + 1, block.bounds[own])
-    hi = np.minimum(place + length, block.bounds[own + 1])
-    around = hashes(lo, hi) + (place - lo).astype(np.uint64)
-    return own, place - block.bounds[own], gram[place], around
-
-
-def anchor_table(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """gram, around, doc_id and place of all anchors."""
+    anchor[doc[:len(anchor)] != doc[length - 1:]] = -1  # not within one document
+    lo = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+    hi = np.append(lo[1:], len(anchor)) + length - 1
+    real = anchor[lo] >= 0
+    lo, hi = lo[real], hi[real]
+    gram = hashes(anchor[lo], anchor[lo] + GRAM)
+    return doc[lo], lo - block.bounds[doc[lo]], hi - block.bounds[doc[lo]], gram, hashes(lo, hi)
+
+
+def stretch_table(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """gram (the anchor's hash), own (the text's), doc_id, lo and hi of all stretches."""
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                own, place, gram, around = anchors(block, length)
-                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(around.view(np.int64)),
-                                                  batch.column(0).take(pa.array(own + block.first)), pa.array(place.astype(np.int32))],
-                                                 ["gram", "around", "doc_id", "place"])
+                doc, lo, hi, gram, own = stretches(block, length)
+                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(own.view(np.int64)), batch.column(0).take(pa.array(doc + block.first)),
+                                                  pa.array(lo), pa.array(hi)], ["gram", "own", "doc_id", "lo", "hi"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "gram long, around long, doc_id long, place int")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "gram long, own long, doc_id long, lo long, hi long")
 
 
 def sort_out(table: DataFrame) -> DataFrame:
-    """doc_id, place and gram of anchors that matter: gram is NULL where the same surroundings stand earlier,
-    and set for the first of each kind where a gram has several kinds."""
+    """doc_id, lo, hi and gram of stretches that matter: gram is NULL where the same text stands earlier, and
+    set for the first of each kind where an anchor has several kinds."""
     def run(batches) -> Iterator[pa.RecordBatch]:
-        last_gram = last_around = None
-        waiting = None  # the first anchor of the last gram, if no second kind came yet
+        last_gram = last_own = None
+        waiting = None  # the first stretch of the last anchor, if no second kind came yet
         for batch in batches:
             if not batch.num_rows:
                 continue
-            gram, around, doc, place = (c.to_numpy() for c in batch.columns)
-            same_gram = np.append(gram[0] == last_gram, gram[1:] == gram[:-1])
-            copy = same_gram & np.append(around[0] == last_around, around[1:] == around[:-1])
-            last_gram, last_around = gram[-1], around[-1]
+            gram, own, *place = (c.to_numpy() for c in batch.columns)
+            same = np.append(gram[0] == last_gram, gram[1:] == gram[:-1])
+            copy = same & np.append(own[0] == last_own, own[1:] == own[:-1])
+            last_gram, last_own = gram[-1], own[-1]
+            rows = [(*(c[copy] for c in place), gram[copy], np.ones(copy.sum(), bool))]
             kinds = np.flatnonzero(~copy)
-            g, d, p = gram[kinds], doc[kinds], place[kinds]
-            second = same_gram[kinds]
-            first_of_two = np.append(second[1:], False)
-            rows = [(doc[copy], place[copy], np.zeros(copy.sum(), np.int64), np.ones(copy.sum(), bool))]
             if len(kinds):
+                second = same[kinds]
                 if waiting and second[0]:
-                    rows.append(tuple(np.array([v]) for v in (*waiting, False)))
-                stay = second | first_of_two
-                rows.append((d[stay], p[stay], g[stay], np.zeros(stay.sum(), bool)))
-                waiting = None if second[-1] else (d[-1], p[-1], g[-1])
-            d, p, g, nothing = (np.concatenate(c) for c in zip(*rows))
-            yield pa.RecordBatch.from_arrays([pa.array(d), pa.array(p.astype(np.int32)), pa.array(g, mask=nothing)], ["doc_id", "place", "gram"])
+                    rows.append(waiting)
+                stay = kinds[second | np.append(second[1:], False)]
+                rows.append((*(c[stay] for c in place), gram[stay], np.zeros(len(stay), bool)))
+                last = kinds[-1:]
+                waiting = None if second[-1] else (*(c[last] for c in place), gram[last], np.zeros(1, bool))
+            *place, gram, copies = (np.concatenate(c) for c in zip(*rows))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, place), pa.array(gram, mask=copies)], ["doc_id", "lo", "hi", "gram"])
 
-    dealt = table.repartition("gram").sortWithinPartitions("gram", "around", "doc_id", "place")
-    return dealt.mapInArrow(run, "doc_id long, place int, gram long")
+    dealt = table.repartition("gram").sortWithinPartitions("gram", "own", "doc_id", "lo")
+    return dealt.mapInArrow(run, "doc_id long, lo long, hi long, gram long")
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Rotations of a text sorted by at least their first ``depth`` symbols, by doubling the sorted length."""
-    n, have = len(text), 4
-    key = np.zeros(n, np.uint64)
+    used = np.zeros(257, bool)
+    used[text] = True
+    text = (np.cumsum(used) - 1)[text].astype(np.uint64)
+    n, bits = len(text), int(used.sum() - 1).bit_length() or 1
+    have, key = 63 // bits, np.zeros(n, np.uint64)
     for i in range(have):
-        key = key << np.uint64(9) | np.roll(text, -i).astype(np.uint64)
+        key = key << np.uint64(bits) | np.roll(text, -i)
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.append(False, key[order[1:]] != key[order[:-1]])
         if have >= depth or new[1:].all():
             return order
@@ -220,24 +220,21 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     stays.  Identifiers must be unique.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    points = cut_lineage(sort_out(anchor_table(texts, length)))
-    before = length - GRAM
+    found = cut_lineage(sort_out(stretch_table(texts, length)))
 
     def cut(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text, grams in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, text, parts in zip(*(c.to_pylist() for c in batch.columns)):
                 raw = text.encode()
-                for at in grams:
-                    lo = max(0, at["place"] - before)
-                    rows.append((at["gram"], doc, lo, raw[lo:at["place"] + length]))
+                rows += [(p["gram"], doc, p["lo"], raw[p["lo"]:p["hi"]]) for p in parts]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                                                  ["gram", "doc_id", "start", "segment"])
 
-    kinds = points.where("gram is not null").groupBy("doc_id").agg(F.collect_list(F.struct("gram", "place")).alias("grams"))
-    segments = texts.join(kinds, "doc_id").select("doc_id", "text", "grams").mapInArrow(cut, "gram long, doc_id long, start long, segment binary")
-    copies = points.where("gram is null").select("doc_id", F.greatest(F.col("place") - before, F.lit(0)).cast("long").alias("lo"), (F.col("place") + length).cast("long").alias("hi"))
+    kinds = found.where("gram is not null").groupBy("doc_id").agg(F.collect_list(F.struct("gram", "lo", "hi")).alias("parts"))
+    segments = texts.join(kinds, "doc_id").select("doc_id", "text", "parts").mapInArrow(cut, "gram long, doc_id long, start long, segment binary")
+    copies = found.where("gram is null").select("doc_id", "lo", "hi")
     ranges = copies.unionByName(compared(segments, length)).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("gone"))
     return texts.join(ranges, "doc_id", "left")
 
