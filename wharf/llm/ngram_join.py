@@ -157,13 +157,33 @@ def may_link(percent: int, *sides: str) -> Column:
     return (100 + percent) * left >= need
 
 
+def enough_in_common(rows: DataFrame, percent: int, factor: int = 1) -> DataFrame:
+    """Distinct pairs (u, v) from one row per shared prefix token (u, v, u_size, v_size).
+
+    What two sets share beyond the prefix that ends first is at most the rest of the larger one, so the
+    prefixes themselves must share what is missing to the threshold.  ``factor`` multiplies the count where
+    not every shared token is listed.
+    """
+    rest = F.ceil(F.greatest("u_size", "v_size") * percent / 100) - 1
+    return (rows.groupBy("u", "v").agg(F.count("*").alias("n"), F.first("u_size").alias("u_size"), F.first("v_size").alias("v_size"))
+            .where((100 + percent) * (factor * F.col("n") + rest) >= percent * (F.col("u_size") + F.col("v_size"))).select("u", "v"))
+
+
+def in_order(a: str, b: str) -> list[Column]:
+    """The nodes of two sides as u > v, with their sizes."""
+    swap = F.col(f"{a}node") < F.col(f"{b}node")
+    first = lambda c: F.when(swap, F.col(f"{b}{c}")).otherwise(F.col(f"{a}{c}"))
+    second = lambda c: F.when(swap, F.col(f"{a}{c}")).otherwise(F.col(f"{b}{c}"))
+    return [first("node").alias("u"), second("node").alias("v"), first("size").alias("u_size"), second("size").alias("v_size")]
+
+
 def central_pairs(shared: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Distinct pairs (u, v) of each node with the node that has each of its tokens in the foremost place."""
     rows = shared.withColumn("run", F.pmod("node", F.lit(RUNS)).cast("int"))
     first = F.min(F.struct("place", "size", "node")).alias("c")
     found = with_group(rows, ["gram"], "run", [first], [F.min("c").alias("c")])
     found = found.select("node", "size", "place", *(F.col(f"c.{c}").alias(f"c_{c}") for c in ("node", "size", "place")))
-    return found.where((F.col("node") != F.col("c_node")) & may_link(percent, "", "c_")).select(F.col("node").alias("u"), F.col("c_node").alias("v")).distinct()
+    return enough_in_common(found.where((F.col("node") != F.col("c_node")) & may_link(percent, "", "c_")).select(*in_order("", "c_")), percent, 2)
 
 
 def pairs_between(shared: DataFrame, roots: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -179,11 +199,11 @@ def pairs_between(shared: DataFrame, roots: DataFrame, percent: int = PERCENT) -
     columns = ["node", "size", "place", "root"]
     side = lambda rows, name: rows.select("gram", *(F.col(c).alias(f"{name}{c}") for c in columns))
     others = mixed.where("root <> main")
-    apart = (F.col("a_root") != F.col("b_root")) & may_link(percent, "a_", "b_")
+    sizes = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
+    apart = (F.col("a_root") != F.col("b_root")) & sizes
     within = side(others, "a_").join(side(others, "b_"), "gram").where(apart & (F.col("a_node") < F.col("b_node")))
     across = side(others, "a_").join(side(mixed.where("root = main"), "b_"), "gram").where(apart)
-    pairs = within.unionByName(across).select(F.greatest("a_node", "b_node").alias("u"), F.least("a_node", "b_node").alias("v"))
-    return pairs.distinct()
+    return enough_in_common(within.unionByName(across).select(*in_order("a_", "b_")), percent)
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int, orders: int) -> bool:

@@ -21,6 +21,7 @@ from wharf.session import read_table
 
 SAMPLE_DOCS = 20_000
 MIN_RATIO = 20.0
+KEY_CHARACTERS = 66
 KINDS = ("assign", "access", "hex", "random")
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
@@ -54,8 +55,9 @@ def steps(strings: list[str]) -> np.ndarray:
 def learn_ratio(docs: DataFrame, limit: int = SAMPLE_DOCS) -> np.ndarray:
     """Log-likelihood ratio of each character step, random to ordinary, from at most ``limit`` documents.
 
-    Only sums of steps leave the tasks.  Both models start from equally likely steps among the 66
-    characters of encoded keys, so a corpus without any secret still has a random model.
+    Only sums of steps leave the tasks.  The random model starts from equally likely steps among the
+    characters of encoded keys, so it works without any secret to learn from; the ordinary one falls back
+    on how common each character is.
     """
     def run(batches) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 128 * 128), np.int64)
@@ -70,12 +72,13 @@ def learn_ratio(docs: DataFrame, limit: int = SAMPLE_DOCS) -> np.ndarray:
 
     sample = bounded_sample(docs.select("doc_id", "text"), docs.select("doc_id").distinct(), limit).select("text")
     found = sample.mapInArrow(run, "kind long, step long, n long").groupBy("kind", "step").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.full((2, 128 * 128), [[2.0], [0.5]])
+    counts = np.zeros((2, 128 * 128))
     np.add.at(counts, (found["kind"].to_numpy(np.int64), found["step"].to_numpy(np.int64)), found["n"].to_numpy(float))
-    counts = counts.reshape(2, 128, 128)
-    keys = np.array([chr(c).isalnum() or chr(c) in "+/_=" for c in range(128)])
-    share = np.log(counts / counts[:, :, keys].sum(2, keepdims=True))
-    return share[0] - share[1]
+    random, ordinary = counts.reshape(2, 128, 128)
+    alone = (ordinary.sum(0) + 0.5) / (ordinary.sum() + 0.5 * KEY_CHARACTERS)  # how common a character is at all
+    random = (random + 2) / (random.sum(1, keepdims=True) + 2 * KEY_CHARACTERS)
+    ordinary = (ordinary + 20 * alone) / (ordinary.sum(1, keepdims=True) + 20)
+    return np.log(random / ordinary)
 
 
 def find_secrets(text: str, ratio: np.ndarray, least: float = MIN_RATIO) -> list[tuple[int, int, int]]:
