@@ -157,7 +157,7 @@ def may_link(percent: int, *sides: str) -> Column:
     return (100 + percent) * left >= need
 
 
-def enough_in_common(rows: DataFrame, percent: int, factor: int = 1) -> DataFrame:
+def enough_in_common(rows: DataFrame, percent: int, factor: int) -> DataFrame:
     """Distinct pairs (u, v) from one row per shared prefix token (u, v, u_size, v_size).
 
     What two sets share beyond the prefix that ends first is at most the rest of the larger one, so the
@@ -199,11 +199,10 @@ def pairs_between(shared: DataFrame, roots: DataFrame, percent: int = PERCENT) -
     columns = ["node", "size", "place", "root"]
     side = lambda rows, name: rows.select("gram", *(F.col(c).alias(f"{name}{c}") for c in columns))
     others = mixed.where("root <> main")
-    sizes = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
-    apart = (F.col("a_root") != F.col("b_root")) & sizes
+    apart = (F.col("a_root") != F.col("b_root")) & may_link(percent, "a_", "b_")
     within = side(others, "a_").join(side(others, "b_"), "gram").where(apart & (F.col("a_node") < F.col("b_node")))
     across = side(others, "a_").join(side(mixed.where("root = main"), "b_"), "gram").where(apart)
-    return enough_in_common(within.unionByName(across).select(*in_order("a_", "b_")), percent)
+    return within.unionByName(across).select(*in_order("a_", "b_")[:2]).distinct()
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int, orders: int) -> bool:
