@@ -119,3 +119,13 @@ def test_extract_fields_with_matched_flag(spark):
     rows = df.select("v", *[c.alias(n) for n, c in cols.items()]).collect()
     assert {r.v: (r.id, r.nom, r.matched) for r in rows} == {
         "12;Dupont;Jo": ("12", "Dupont", True), "x;Y": (None, "Y", False), None: (None, None, False)}
+
+
+def test_line_breaks_and_foreign_letters(spark):
+    """A final line break is no part of an amount, and letters outside Latin-1 are left alone."""
+    from wharf.functions.numbers import plain_amount
+    from wharf.functions.records import repair_mojibake
+
+    rows = spark.createDataFrame([("12.00", "RÃ©union"), ("12.00\n", "Cœur"), (None, None)], "a string, t string")
+    got = rows.select(plain_amount("a").cast("string").alias("a"), repair_mojibake("t").alias("t")).collect()
+    assert [tuple(r) for r in got] == [("12.00", "Réunion"), (None, "Cœur"), (None, None)]

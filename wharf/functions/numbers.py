@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 # A decimal numeral with '.' as decimal mark, optional sign and exponent, surrounded by
 # optional white space.  Decimal commas, 'NA', 'DI', 'NR', 'NaN' and '' do not match.
-DECIMAL_NUMERAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_NUMERAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 # An optional sign and digits only, surrounded by optional white space.
-INTEGER_NUMERAL = r"^\s*[+-]?[0-9]+\s*$"
+INTEGER_NUMERAL = r"^\s*[+-]?[0-9]+\s*\z"
 # Money text: digits with an optional '.' and one or two decimals, nothing else.
-PLAIN_AMOUNT = r"^[0-9]+(\.[0-9]{1,2})?$"
+PLAIN_AMOUNT = r"^[0-9]+(\.[0-9]{1,2})?\z"
 # Currency text: optional '$', digits optionally grouped in threes by ',', optional '.dd'.
-CURRENCY_AMOUNT = r"^\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]{2})?$"
+CURRENCY_AMOUNT = r"^\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]{2})?\z"
 
 
 def _col(c: Column | str) -> Column:

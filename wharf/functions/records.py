@@ -45,7 +45,7 @@ def repair_mojibake(c: Column | str) -> Column:
     The text is re-encoded as Latin-1; when that is lossless, yields valid UTF-8 and changes
     the text, the UTF-8 reading is returned, else the text as it is."""
     t = _col(c)
-    raw = F.encode(t, "ISO-8859-1")
+    raw = F.encode(F.when(t.rlike(r"^[\x00-\xFF]*\z"), t), "ISO-8859-1")  # other letters can't come from such a mistake
     lossless = F.decode(raw, "ISO-8859-1") == t
     fixed = F.decode(raw, "UTF-8")
     return F.when(lossless & F.is_valid_utf8(raw) & (fixed != t), fixed).otherwise(t)

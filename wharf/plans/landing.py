@@ -50,12 +50,12 @@ def parse_people_lines(lines: DataFrame) -> DataFrame:
         return F.when(F.size(parts) >= i, F.element_at(parts, i))
 
     date = field(4)
-    route = (F.when(date.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.lit("dmy"))
-             .when(date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit("iso"))
+    route = (F.when(date.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.lit("dmy"))
+             .when(date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.lit("iso"))
              .otherwise(F.lit("unmatched")))
     first = field(1)
     return rec.select("path", "modified", "line_no", route.alias("route"),
-                      F.when(first.rlike(r"^[0-9]+$"), first).try_cast("bigint").alias("id"),
+                      F.when(first.rlike(r"^[0-9]+\z"), first).try_cast("bigint").alias("id"),
                       field(2).alias("nom"), field(3).alias("prenom"), date.alias("date_text"))
 
 

@@ -13,7 +13,7 @@ from wharf.sinks import write_text
 def word_count_lines(spark: SparkSession, counts: DataFrame, path: str) -> DataFrame:
     """Write word counts as 'word<TAB>count' text lines and return them parsed back."""
     write_text(counts, path, "word", "count", sep="\t")
-    line = r"^(.*)\t([0-9]+)$"
+    line = r"(?s)^(.*)\t([0-9]+)\z"
     return spark.read.text(path).select(F.regexp_extract("value", line, 1).alias("word"),
                                         F.regexp_extract("value", line, 2).cast("bigint").alias("count"))
 

@@ -19,6 +19,7 @@ from wharf.operators.relational import constant_join, route_by_content, top_k
 from wharf.session import read_table, work_path
 from wharf.sinks import write_csv, write_csv_single, write_json_lines, write_parquet, write_partitioned
 from wharf.sources import scan_csv_encoded, scan_csv_infer, scan_csv_schema
+from wharf.sources.delimited import DISTINCT_EMPTY
 
 PEOPLE_SCHEMA = "id BIGINT, nom STRING, prenom STRING, date_naissance STRING"
 JOBS_SCHEMA = "id_empl BIGINT, annee_embauche INT, fonction STRING"
@@ -79,7 +80,7 @@ def integrate_employee_files(spark: SparkSession, people_path: str, jobs_path: s
 
 def read_integrated_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an integrated-employee CSV export with its declared schema."""
-    return spark.read.schema(INTEGRATED_SCHEMA).options(header=True, sep=",").csv(path)
+    return spark.read.schema(INTEGRATED_SCHEMA).options(header=True, sep=",", **DISTINCT_EMPTY).csv(path)
 
 
 def integrated_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -324,9 +325,9 @@ def people_json(people: DataFrame) -> DataFrame:
 
 
 DATE_ROUTES = {
-    "dmy_padded": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
-    "dmy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
-    "iso": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "dmy_padded": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z",
+    "dmy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z",
+    "iso": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
 

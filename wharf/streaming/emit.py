@@ -26,7 +26,9 @@ def stream_split_records(spark: SparkSession, folder: str, header: bool = False,
     """One record per line of arriving text files; with ``header`` the header line of each
     file (recognized by ``header_prefix``) is dropped."""
     lines = stream_files(spark, folder, "text", glob=glob)
-    if header and header_prefix:
+    if header and not header_prefix:
+        raise ValueError("header lines are recognized by header_prefix")
+    if header:
         lines = lines.where(~F.col("value").startswith(header_prefix))
     return lines
 
