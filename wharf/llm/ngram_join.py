@@ -157,7 +157,7 @@ def may_link(percent: int, *sides: str) -> Column:
     return (100 + percent) * left >= need
 
 
-def enough_in_common(rows: DataFrame, percent: int, factor: int) -> DataFrame:
+def enough_in_common(rows: DataFrame, percent: int, factor: int = 1) -> DataFrame:
     """Distinct pairs (u, v) from one row per shared prefix token (u, v, u_size, v_size).
 
     What two sets share beyond the prefix that ends first is at most the rest of the larger one, so the
@@ -202,7 +202,9 @@ def pairs_between(shared: DataFrame, roots: DataFrame, percent: int = PERCENT) -
     apart = (F.col("a_root") != F.col("b_root")) & may_link(percent, "a_", "b_")
     within = side(others, "a_").join(side(others, "b_"), "gram").where(apart & (F.col("a_node") < F.col("b_node")))
     across = side(others, "a_").join(side(mixed.where("root = main"), "b_"), "gram").where(apart)
-    return within.unionByName(across).select(*in_order("a_", "b_")[:2]).distinct()
+    pairs = within.unionByName(across).select(*in_order("a_", "b_")[:2]).distinct()
+    tokens = lambda name: shared.select("gram", F.col("node").alias(name), F.col("size").alias(f"{name}_size"))
+    return enough_in_common(pairs.join(tokens("u"), "u").join(tokens("v"), ["v", "gram"]), percent)
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int, orders: int) -> bool:
