@@ -5,9 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wharf.session import cut_lineage
+
 RUNS = 64
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder and read from there, with the shuffle files behind it let go.
+
+    Spark deletes shuffle files once the driver's JVM has collected the plans that own them, which a
+    driver with little to do puts off for long; asking for a collection keeps an operator of many steps
+    from holding the files of all its steps at once.
+    """
+    kept = cut_lineage(df)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return kept
+
+
 def run_of(identifier: str, runs: int = RUNS) -> Column:
     """The run (0 to runs - 1) that a row belongs to, from its identifier alone, so that a lost task's
     repetition puts it in the same one."""

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from wharf.llm.blocks import mix, run_hashes, text_blocks, word_hashes
 from wharf.llm.components import components
-from wharf.llm.groups import RUNS, run_of, with_group
-from wharf.session import cut_lineage, read_table
+from wharf.llm.groups import RUNS, run_of, stored, with_group
+from wharf.session import read_table
 
 WORDS = 5
 PERCENT = 75
@@ -110,7 +110,7 @@ def shared_prefixes(docs: DataFrame, order: Order, percent: int = PERCENT) -> Da
     """gram, node, size and place (of the gram in the node's order) of all prefix tokens that may belong to
     several nodes.
 
-    Tokens are dealt out once and sorted, and tokens of one node are dropped as they pass by.  Common
+    Tokens are dealt out once and sorted; repeated rows and tokens of one node are dropped as they pass by.  Common
     tokens are dealt out by node as well, so none fills a task; they stay.
     """
     def prefixes(batches) -> Iterator[pa.RecordBatch]:
@@ -131,14 +131,16 @@ def shared_prefixes(docs: DataFrame, order: Order, percent: int = PERCENT) -> Da
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], ["gram", "node", "size", "place", "deal"])
 
     def several(batches) -> Iterator[pa.RecordBatch]:
-        waiting = None  # the last row so far: whether it stays depends on the next one
+        waiting, waiting_stays = None, False  # the last row so far: whether it stays depends on the next one
         for batch in batches:
             if not batch.num_rows:
                 continue
             table = pa.concat_batches([waiting, batch.cast(waiting.schema)]) if waiting else batch
-            gram, node, deal = (table.column(c).to_numpy() for c in (0, 1, 4))
-            joined = (gram[1:] == gram[:-1]) & (node[1:] != node[:-1])
-            stay = (deal > 0) | np.append(joined, False) | np.insert(joined, 0, waiting_stays if waiting else False)
+            gram, node = (table.column(c).to_numpy() for c in (0, 1))
+            table = table.filter(pa.array(np.append((gram[1:] != gram[:-1]) | (node[1:] != node[:-1]), True)))
+            gram, deal = (table.column(c).to_numpy() for c in (0, 4))
+            joined = gram[1:] == gram[:-1]
+            stay = (deal > 0) | np.append(joined, False) | np.insert(joined, 0, waiting_stays)
             waiting, waiting_stays = table.slice(table.num_rows - 1), bool(stay[-1])
             yield table.slice(0, table.num_rows - 1).filter(pa.array(stay[:-1]))
         if waiting and waiting_stays:
@@ -146,7 +148,7 @@ def shared_prefixes(docs: DataFrame, order: Order, percent: int = PERCENT) -> Da
 
     kinds = "gram long, node long, size int, place int, deal int"
     dealt = docs.select("text").mapInArrow(prefixes, kinds).repartition("gram", "deal").sortWithinPartitions("gram", "node")
-    return dealt.mapInArrow(several, kinds).drop("deal").distinct()
+    return dealt.mapInArrow(several, kinds).drop("deal")
 
 
 def may_link(percent: int, *sides: str) -> Column:
@@ -195,7 +197,7 @@ def pairs_between(shared: DataFrame, roots: DataFrame, percent: int = PERCENT) -
               .withColumn("run", F.pmod("node", F.lit(RUNS)).cast("int")))
     main = [F.min(F.struct("place", "root")).alias("main"), F.min("root").alias("low"), F.max("root").alias("high")]
     total = [F.min("main")["root"].alias("main"), F.min("low").alias("low"), F.max("high").alias("high")]
-    mixed = with_group(placed, ["gram"], "run", main, total).where("low <> high")
+    mixed = stored(with_group(placed, ["gram"], "run", main, total).where("low <> high").select("gram", "node", "size", "place", "root", "main"))
     columns = ["node", "size", "place", "root"]
     side = lambda rows, name: rows.select("gram", *(F.col(c).alias(f"{name}{c}") for c in columns))
     others = mixed.where("root <> main")
@@ -220,7 +222,7 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int, orders: int) -> bool:
 
 def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int = PERCENT, orders: int = MORE_ORDERS) -> DataFrame:
     """The pairs whose sets are similar; sets are made again for the documents that stand for these nodes."""
-    pairs = cut_lineage(pairs)
+    pairs = stored(pairs)
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     stand = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node").select("doc_id", "node")
 
@@ -235,7 +237,7 @@ def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int = P
             yield batch.select([0, 1]).filter(pa.array(hits, pa.bool_()))
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(stand, "doc_id").select("node", "text")
-    grams = cut_lineage(texts.mapInArrow(sets, "node long, grams binary"))
+    grams = stored(texts.mapInArrow(sets, "node long, grams binary"))
     both = (pairs.join(grams.select(F.col("node").alias("u"), F.col("grams").alias("a")), "u")
             .join(grams.select(F.col("node").alias("v"), F.col("grams").alias("b")), "v"))
     return both.select("u", "v", "a", "b").mapInArrow(check, "u long, v long")
@@ -249,9 +251,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     ``percent`` / 100; case of A-Z and white space don't matter.  NULL and empty texts, and those of white
     space alone, are linked to nothing.  Identifiers are expected to be unique.
     """
-    nodes = cut_lineage(document_nodes(docs).withColumn("run", run_of("doc_id")))
-    shared = cut_lineage(shared_prefixes(docs, common_grams(docs), percent))
-    links = cut_lineage(linked(central_pairs(shared, percent), docs, nodes, percent))
+    nodes = stored(document_nodes(docs).withColumn("run", run_of("doc_id")))
+    shared = stored(shared_prefixes(docs, common_grams(docs), percent))
+    links = stored(linked(central_pairs(shared, percent), docs, nodes, percent))
     links = links.unionByName(linked(pairs_between(shared, components(links), percent), docs, nodes, percent))
     roots = components(links)
     parts = nodes.where("n_shingles > 0").groupBy("run", "node").agg(F.min("doc_id").alias("first"))
