@@ -3,8 +3,8 @@
 If two sets are similar enough, then under any global order of tokens their first tokens, a quarter of
 each set at a threshold of 75 percent, have one in common.  The first order puts rare tokens ahead, so
 passages that many documents share hardly ever make candidates; its prefixes are the only ones dealt
-out by token.  Candidates must then share a prefix token under each further order too, before their
-sets are compared in full.
+out by token.  Sketches of 512 bits tell most candidates apart that can't be similar.  The others must
+share a prefix token under each further order too, before their sets are compared in full.
 
 A group of near copies isn't expanded into pairs.  Equal sets are one node.  Every node is first compared
 with the most central node of each token it shares.  Pairs are listed only between the components that
@@ -31,6 +31,7 @@ PERCENT = 75
 MORE_ORDERS = 2
 COMMON = 16
 COMMON_TOKENS = 1 << 18
+SKETCH = [f"sketch{i}" for i in range(8)]
 Order = tuple[np.ndarray, np.ndarray]
 
 
@@ -95,15 +96,26 @@ def ordered(grams: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndarray]:
     return grams[by], rank[by] > 0
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """512 bits in 64-bit words: for each bit, whether an odd number of the set's n-grams falls on it.
+
+    An n-gram that two sets share changes the same bit in both, so their sketches differ in no more bits
+    than there are n-grams in only one of the sets.
+    """
+    odd = np.bincount((mix(grams) & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def document_nodes(docs: DataFrame) -> DataFrame:
-    """doc_id, node and n_shingles of every document."""
+    """doc_id, node, n_shingles and the sketch of every document."""
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(node_of(s), len(s)) for s in shingle_sets(batch.column(1))]
-            nodes, sizes = zip(*rows) if rows else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())], ["doc_id", "node", "n_shingles"])
+            rows = [(node_of(s), len(s), *sketch(s).tolist()) for s in shingle_sets(batch.column(1))]
+            columns = zip(*rows) if rows else [()] * (2 + len(SKETCH))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in columns)], ["doc_id", "node", "n_shingles", *SKETCH])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, node long, n_shingles long")
+    kinds = ", ".join(f"{c} long" for c in ("doc_id", "node", "n_shingles", *SKETCH))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, kinds)
 
 
 def shared_prefixes(docs: DataFrame, order: Order, percent: int = PERCENT) -> DataFrame:
@@ -159,36 +171,30 @@ def may_link(percent: int, *sides: str) -> Column:
     return (100 + percent) * left >= need
 
 
-def enough_in_common(rows: DataFrame, percent: int, factor: int = 1) -> DataFrame:
-    """Distinct pairs (u, v) from one row per shared prefix token (u, v, u_size, v_size).
-
-    What two sets share beyond the prefix that ends first is at most the rest of the larger one, so the
-    prefixes themselves must share what is missing to the threshold.  ``factor`` multiplies the count where
-    not every shared token is listed.
-    """
-    rest = F.ceil(F.greatest("u_size", "v_size") * percent / 100) - 1
-    return (rows.groupBy("u", "v").agg(F.count("*").alias("n"), F.first("u_size").alias("u_size"), F.first("v_size").alias("v_size"))
-            .where((100 + percent) * (factor * F.col("n") + rest) >= percent * (F.col("u_size") + F.col("v_size"))).select("u", "v"))
+def may_be_similar(percent: int, a: str, b: str) -> Column:
+    """Whether the sketches differ in few enough bits for two nodes to be similar; true for all similar ones."""
+    apart = sum((F.bit_count(F.col(a + c).bitwiseXOR(F.col(b + c))) for c in SKETCH), F.lit(0))
+    return (100 + percent) * apart <= (100 - percent) * (F.col(f"{a}size") + F.col(f"{b}size"))
 
 
-def in_order(a: str, b: str) -> list[Column]:
-    """The nodes of two sides as u > v, with their sizes."""
-    swap = F.col(f"{a}node") < F.col(f"{b}node")
-    first = lambda c: F.when(swap, F.col(f"{b}{c}")).otherwise(F.col(f"{a}{c}"))
-    second = lambda c: F.when(swap, F.col(f"{a}{c}")).otherwise(F.col(f"{b}{c}"))
-    return [first("node").alias("u"), second("node").alias("v"), first("size").alias("u_size"), second("size").alias("v_size")]
+def named(rows: DataFrame, prefix: str, *columns: str) -> DataFrame:
+    """These columns of ``rows`` with a prefix to their names."""
+    return rows.select(*(F.col(c).alias(prefix + c) for c in columns))
 
 
-def central_pairs(shared: DataFrame, percent: int = PERCENT) -> DataFrame:
+def central_pairs(shared: DataFrame, sketches: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Distinct pairs (u, v) of each node with the node that has each of its tokens in the foremost place."""
     rows = shared.withColumn("run", F.pmod("node", F.lit(RUNS)).cast("int"))
     first = F.min(F.struct("place", "size", "node")).alias("c")
     found = with_group(rows, ["gram"], "run", [first], [F.min("c").alias("c")])
-    found = found.select("node", "size", "place", *(F.col(f"c.{c}").alias(f"c_{c}") for c in ("node", "size", "place")))
-    return enough_in_common(found.where((F.col("node") != F.col("c_node")) & may_link(percent, "", "c_")).select(*in_order("", "c_")), percent, 2)
+    found = found.select(*(F.col(c).alias(f"a_{c}") for c in ("node", "size", "place")), *(F.col(f"c.{c}").alias(f"b_{c}") for c in ("node", "size", "place")))
+    pairs = found.where((F.col("a_node") != F.col("b_node")) & may_link(percent, "a_", "b_")).select("a_node", "a_size", "b_node", "b_size").distinct()
+    side = lambda prefix: named(sketches, prefix, "node", *SKETCH)
+    near = pairs.join(side("a_"), "a_node").join(side("b_"), "b_node").where(may_be_similar(percent, "a_", "b_"))
+    return near.select(F.greatest("a_node", "b_node").alias("u"), F.least("a_node", "b_node").alias("v")).distinct()
 
 
-def pairs_between(shared: DataFrame, roots: DataFrame, percent: int = PERCENT) -> DataFrame:
+def pairs_between(shared: DataFrame, sketches: DataFrame, roots: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Distinct pairs (u, v) of nodes in different components that share a token and may link.
 
     Of each token's nodes, those of the foremost node's component meet only the others.
@@ -197,16 +203,16 @@ def pairs_between(shared: DataFrame, roots: DataFrame, percent: int = PERCENT) -
               .withColumn("run", F.pmod("node", F.lit(RUNS)).cast("int")))
     main = [F.min(F.struct("place", "root")).alias("main"), F.min("root").alias("low"), F.max("root").alias("high")]
     total = [F.min("main")["root"].alias("main"), F.min("low").alias("low"), F.max("high").alias("high")]
-    mixed = stored(with_group(placed, ["gram"], "run", main, total).where("low <> high").select("gram", "node", "size", "place", "root", "main"))
-    columns = ["node", "size", "place", "root"]
-    side = lambda rows, name: rows.select("gram", *(F.col(c).alias(f"{name}{c}") for c in columns))
+    mixed = with_group(placed, ["gram"], "run", main, total).where("low <> high")
+    columns = ["gram", "node", "size", "place", "root"]
+    mixed = stored(mixed.select(*columns, "main").join(sketches, "node"))
+    side = lambda rows, prefix: named(rows, prefix, *columns, *SKETCH)
     others = mixed.where("root <> main")
-    apart = (F.col("a_root") != F.col("b_root")) & may_link(percent, "a_", "b_")
-    within = side(others, "a_").join(side(others, "b_"), "gram").where(apart & (F.col("a_node") < F.col("b_node")))
-    across = side(others, "a_").join(side(mixed.where("root = main"), "b_"), "gram").where(apart)
-    pairs = within.unionByName(across).select(*in_order("a_", "b_")[:2]).distinct()
-    tokens = lambda name: shared.select("gram", F.col("node").alias(name), F.col("size").alias(f"{name}_size"))
-    return enough_in_common(pairs.join(tokens("u"), "u").join(tokens("v"), ["v", "gram"]), percent)
+    meet = ((F.col("a_gram") == F.col("b_gram")) & (F.col("a_root") != F.col("b_root"))
+            & may_link(percent, "a_", "b_") & may_be_similar(percent, "a_", "b_"))
+    within = side(others, "a_").join(side(others, "b_"), meet & (F.col("a_node") < F.col("b_node")))
+    across = side(others, "a_").join(side(mixed.where("root = main"), "b_"), meet)
+    return within.unionByName(across).select(F.greatest("a_node", "b_node").alias("u"), F.least("a_node", "b_node").alias("v")).distinct()
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int, orders: int) -> bool:
@@ -253,8 +259,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     nodes = stored(document_nodes(docs).withColumn("run", run_of("doc_id")))
     shared = stored(shared_prefixes(docs, common_grams(docs), percent))
-    links = stored(linked(central_pairs(shared, percent), docs, nodes, percent))
-    links = links.unionByName(linked(pairs_between(shared, components(links), percent), docs, nodes, percent))
+    sketches = nodes.select("node", *SKETCH).dropDuplicates(["node"])
+    nodes = nodes.drop(*SKETCH)
+    links = stored(linked(central_pairs(shared, sketches, percent), docs, nodes, percent))
+    links = links.unionByName(linked(pairs_between(shared, sketches, components(links), percent), docs, nodes, percent))
     roots = components(links)
     parts = nodes.where("n_shingles > 0").groupBy("run", "node").agg(F.min("doc_id").alias("first"))
     placed = parts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
