@@ -7,7 +7,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from wharf.functions import (code_prefix, completed_years, currency_amount, decode_mixed, extract_number,
+from wharf.functions import (code_prefix, completed_years, currency_amount, decode_mixed, exact_mean_rounded, extract_number,
                              fields_to_json, is_latin1, iso_month, normalize_dates, parse_date, plain_amount,
                              postal_department, stable_name, timestamp_text, to_double, to_int)
 
@@ -129,3 +129,9 @@ def test_line_breaks_and_foreign_letters(spark):
     rows = spark.createDataFrame([("12.00", "RÃ©union"), ("12.00\n", "Cœur"), (None, None)], "a string, t string")
     got = rows.select(plain_amount("a").cast("string").alias("a"), repair_mojibake("t").alias("t")).collect()
     assert [tuple(r) for r in got] == [("12.00", "Réunion"), (None, "Cœur"), (None, None)]
+
+
+def test_exact_mean_keeps_large_values(spark):
+    rows = [("tie", 64.71), ("tie", 64.72), ("large", 2e10), ("large", 4e10), ("large", None), ("none", None)]
+    got = spark.createDataFrame(rows, "k string, x double").groupBy("k").agg(exact_mean_rounded("x").alias("m"))
+    assert {r.k: r.m for r in got.collect()} == {"tie": 64.72, "large": 3e10, "none": None}

@@ -66,9 +66,11 @@ def exact_mean_rounded(c: Column | str, digits: int = 2, scale: int = 10) -> Col
     """Aggregate: mean rounded half away from zero, computed in decimal arithmetic.
 
     Summing doubles in task order can land a mean that is exactly half-way (64.715) a hair
-    below or above it; a decimal sum makes the tie, and so the rounding, exact."""
+    below or above it; a decimal sum makes the tie, and so the rounding, exact.  A group with a
+    value too large for such a decimal gets the mean of its doubles instead."""
     x = _col(c).try_cast(f"decimal({10 + scale},{scale})")
-    return F.round(F.avg(x), digits).cast("double")
+    exact = F.round(F.avg(x), digits).cast("double")
+    return F.when(F.count(x) == F.count(_col(c)), exact).otherwise(F.round(F.avg(_col(c).cast("double")), digits))
 
 
 def keep_numeric(c: Column | str) -> Column:
