@@ -1,8 +1,8 @@
 """Quality rules: per-document counts, and lines that too many documents of a host share.
 
-Lines are compared after lower-casing, with single spaces and with all digits equal.  The distinct texts of
-a host that hold a line are counted; lines above the limit are boilerplate and are removed, and a
-document that loses too much of its words that way is rejected.  Exact copies of a text count once.
+Lines are compared after lower-casing, with single spaces and with all digits equal.  The documents of a
+host that hold a line are counted; lines above the limit are boilerplate and are removed, and a
+document that loses too much of its words that way is rejected.  Exact copies of a text count one by one.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wharf.llm.blocks import LOWER, Block, mix, run_hashes, span_hashes, text_blocks, word_spans
 from wharf.session import cut_lineage, read_table
 
-MAX_TEXTS = 50
+MAX_DOCS = 50
 MAX_LOST_PERCENT = 50
 LINE_WORDS = 3
 RUNS = 32
@@ -75,14 +75,18 @@ def line_table(block: Block) -> dict[str, np.ndarray]:
 
 def measure(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, host (a hash of source), the counts, text (its hash), and the hashes
-    and words of its lines of three words or more."""
+    of its different lines of three words or more, with the words in all places of each."""
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(2)):
                 t = line_table(block)
                 long = t["line_words"] >= LINE_WORDS
-                cuts = pa.array(np.searchsorted(t["line_doc"][long], np.arange(len(block.bounds))).astype(np.int32))
-                arrays = [pa.ListArray.from_arrays(cuts, pa.array(v)) for v in (t["line"][long].view(np.int64), t["line_words"][long].astype(np.int64))]
+                doc, line, words = (t[c][long] for c in ("line_doc", "line", "line_words"))
+                by = np.lexsort((line, doc))
+                doc, line, words = doc[by], line[by], words[by]
+                first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (line[1:] != line[:-1]))[:len(doc)])
+                cuts = pa.array(np.searchsorted(doc[first], np.arange(len(block.bounds))).astype(np.int32))
+                arrays = [pa.ListArray.from_arrays(cuts, pa.array(v)) for v in (line[first].view(np.int64), np.add.reduceat(words, first).astype(np.int64))]
                 own = batch.slice(block.first, len(block.bounds) - 1)
                 yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), *(pa.array(t[c].astype(np.int64)) for c in _COUNTS),
                                                   pa.array(t["text"].view(np.int64)), *arrays],
@@ -92,34 +96,32 @@ def measure(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("source").alias("host"), "text").mapInArrow(run, kinds)
 
 
-def shared_lines(measured: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
-    """host, text, lost (words in lines that more than ``max_texts`` texts of the host hold) and those lines.
+def shared_lines(measured: DataFrame, max_docs: int = MAX_DOCS) -> DataFrame:
+    """host, text, lost (words in lines that more than ``max_docs`` documents of the host hold) and common (those lines).
 
-    Counts are summed per run of texts first, and hits are found per run, so a line that every document
-    holds is spread over all runs.
+    Documents are counted per text and then per run of texts first, and hits are found per run, so a line
+    that every document holds is spread over all runs.
     """
     lines = (measured.select("host", "text", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
-             .groupBy("host", "text", F.col("l.lines").alias("line")).agg(F.max("l.line_words").alias("words"))
+             .groupBy("host", "text", F.col("l.lines").alias("line")).agg(F.count("*").alias("docs"), F.max("l.line_words").alias("words"))
              .withColumn("run", F.pmod("text", F.lit(RUNS)).cast("int")))
-    parts = lines.groupBy("run", "host", "line").agg(F.count("*").alias("texts"))
-    common = parts.groupBy("host", "line").agg(F.sum("texts").alias("texts")).where(F.col("texts") > max_texts)
+    parts = lines.groupBy("run", "host", "line").agg(F.sum("docs").alias("docs"))
+    common = parts.groupBy("host", "line").agg(F.sum("docs").alias("docs")).where(F.col("docs") > max_docs)
     hits = lines.join(parts.join(common, ["host", "line"], "left_semi"), ["run", "host", "line"], "left_semi")
-    return hits.groupBy("host", "text").agg(F.collect_list("line").alias("common"))
+    return hits.groupBy("host", "text").agg(F.sum("words").alias("lost"), F.collect_list("line").alias("common"))
 
 
-def judge(docs: DataFrame, max_texts: int = MAX_TEXTS, max_lost_percent: int = MAX_LOST_PERCENT) -> DataFrame:
+def judge(docs: DataFrame, max_docs: int = MAX_DOCS, max_lost_percent: int = MAX_LOST_PERCENT) -> DataFrame:
     """One row per document: doc_id, the counts, base_failed, kept, n_lost_words and common (its lines to remove).
 
     NULL and empty texts have no words and fail; a NULL source is a host of its own.
     """
     measured = cut_lineage(measure(docs))
     spread = F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1)))  # copies of one text meet it in several tasks
-    hits = shared_lines(measured, max_texts).withColumn("run", spread)
-    joined = measured.withColumn("run", F.pmod(F.xxhash64("doc_id"), F.lit(RUNS)).cast("int")).join(hits, ["run", "host", "text"], "left")
-    lost = F.aggregate(F.arrays_zip("lines", "line_words"), F.lit(0).cast("long"),
-                       lambda sum_, l: sum_ + F.when(F.array_contains("common", l["lines"]), l["line_words"]).otherwise(0))
+    hits = shared_lines(measured, max_docs).withColumn("run", spread)
+    joined = measured.drop("lines", "line_words").withColumn("run", F.pmod(F.xxhash64("doc_id"), F.lit(RUNS)).cast("int")).join(hits, ["run", "host", "text"], "left")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (joined.withColumn("n_lost_words", F.when(F.col("common").isNull(), 0).otherwise(lost)).withColumn("base_failed", failed)
+    return (joined.withColumn("n_lost_words", F.coalesce("lost", F.lit(0).cast("long"))).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (100 * F.col("n_lost_words") <= max_lost_percent * F.col("n_words")))
             .select("doc_id", *_COUNTS, "base_failed", "kept", "n_lost_words", "common"))
 
