@@ -19,7 +19,6 @@ from wharf.session import cut_lineage, read_table
 
 MAX_DOCS = 50
 MAX_LOST_PERCENT = 50
-LINE_WORDS = 3
 RUNS = 32
 _BREAK = np.zeros(256, bool)
 _BREAK[0x0A] = True
@@ -75,15 +74,13 @@ def line_table(block: Block) -> dict[str, np.ndarray]:
 
 def measure(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, host (a hash of source), the counts, text (its hash), and the hashes
-    of its different lines of three words or more, with the words in all places of each."""
+    of its different lines that have a word, with the words in all places of each."""
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(2)):
                 t = line_table(block)
-                long = t["line_words"] >= LINE_WORDS
-                doc, line, words = (t[c][long] for c in ("line_doc", "line", "line_words"))
-                by = np.lexsort((line, doc))
-                doc, line, words = doc[by], line[by], words[by]
+                by = np.lexsort((t["line"], t["line_doc"]))
+                doc, line, words = (t[c][by] for c in ("line_doc", "line", "line_words"))
                 first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (line[1:] != line[:-1]))[:len(doc)])
                 cuts = pa.array(np.searchsorted(doc[first], np.arange(len(block.bounds))).astype(np.int32))
                 arrays = [pa.ListArray.from_arrays(cuts, pa.array(v)) for v in (line[first].view(np.int64), np.add.reduceat(words, first).astype(np.int64))]
