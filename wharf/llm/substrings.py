@@ -9,6 +9,9 @@ The texts of an anchor are joined and suffix-sorted, which gives their Burrows-W
 of suffixes are then extended backward, breadth first.  An interval of strings of length l that reaches a new
 border shows that the common prefix there has length l, so prefixes are found by increasing length.  The
 search stops at the minimum length: borders not reached by then separate suffixes with that much in common.
+
+A notice that many documents share, followed by different text, gives its anchor more texts than one task can
+compare.  Their strings are dealt out again by a longer gram, at last by the whole string, until each group is small.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,22 +43,22 @@ def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def stretches(block: Block, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Document (in the block), start, end, anchor hash and own hash of the stretches of a block."""
+def stretches(block: Block, length: int = LENGTH, width: int = GRAM) -> tuple[np.ndarray, ...]:
+    """Document (in the block), start, end, anchor hash and own hash of the stretches of a block, with anchors of ``width`` bytes."""
     if len(block.data) < length:
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
     hashes = span_hasher(block.data)
-    starts = np.arange(len(block.data) - GRAM + 1)
+    starts = np.arange(len(block.data) - width + 1)
     bits = np.uint64(len(block.data).bit_length())
-    key = hashes(starts, starts + GRAM) >> bits << bits | starts.astype(np.uint64)  # of equal grams, the first one counts
-    anchor = (sliding(key, length - GRAM + 1, np.minimum) & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64)
+    key = hashes(starts, starts + width) >> bits << bits | starts.astype(np.uint64)  # of equal grams, the first one counts
+    anchor = (sliding(key, length - width + 1, np.minimum) & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64)
     doc = np.repeat(np.arange(len(block.bounds) - 1), np.diff(block.bounds))
     anchor[doc[:len(anchor)] != doc[length - 1:]] = -1  # not within one document
     lo = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
     hi = np.append(lo[1:], len(anchor)) + length - 1
     real = anchor[lo] >= 0
     lo, hi = lo[real], hi[real]
-    gram = hashes(anchor[lo], anchor[lo] + GRAM)
+    gram = hashes(anchor[lo], anchor[lo] + width)
     return doc[lo], lo - block.bounds[doc[lo]], hi - block.bounds[doc[lo]], gram, hashes(lo, hi)
 
 
@@ -167,39 +171,94 @@ def earlier_strings(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, le
     return text[later], offset[later]
 
 
+def settle(rows: pa.RecordBatch, length: int = LENGTH) -> pa.RecordBatch:
+    """doc_id, lo and hi of the repeated strings among segments of whole groups."""
+    docs, starts = rows.column("doc_id").to_numpy(), rows.column("start").to_numpy().astype(np.int64)
+    text, offset = earlier_strings(rows.column("segment").to_pylist(), docs, starts, length)
+    text, at = (np.array(v) for v in (text, starts[text] + offset))
+    by = np.lexsort((at, docs[text]))
+    doc, at = docs[text[by]], at[by]
+    cut = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + 1))[:len(doc)])
+    ends = np.append(cut[1:], len(doc))[:len(cut)] - 1
+    return ranges_of(doc[cut], at[cut], at[ends] + length)
+
+
+def ranges_of(doc: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> pa.RecordBatch:
+    """Ranges as rows of :func:`settle_groups`."""
+    return pa.RecordBatch.from_arrays([pa.nulls(len(doc), pa.int64()), pa.array(doc), pa.array(lo), pa.array(hi), pa.nulls(len(doc), pa.binary())],
+                                      ["gram", "doc_id", "lo", "hi", "segment"])
+
+
+def dealt_again(rows: pa.RecordBatch, length: int, width: int) -> pa.RecordBatch:
+    """The strings of segments as segments that share a gram of ``width`` bytes."""
+    texts = rows.column("segment").to_pylist()
+    bounds = np.cumsum([0, *map(len, texts)])
+    doc, lo, hi, gram, _ = stretches(Block(0, bounds, np.frombuffer(b"".join(texts), np.uint8)), length, width)
+    start = rows.column("start").to_numpy()[doc]
+    parts = pa.array([texts[d][a:b] for d, a, b in zip(doc.tolist(), lo.tolist(), hi.tolist())], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(rows.column("doc_id").to_numpy()[doc]), pa.array(start + lo), pa.array(start + hi), parts],
+                                      ["gram", "doc_id", "lo", "hi", "segment"])
+
+
+def settle_groups(batches: Iterator[pa.RecordBatch], length: int = LENGTH, width: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Repeated ranges (gram is NULL) among segments sorted by gram, segment, doc_id and start.
+
+    The segments of a gram with more than COMPARED_BYTES of different ones aren't held: they come back as
+    segments by grams of ``width`` bytes, if that is given.
+    """
+    held, size = [], 0
+    last_gram = last_segment = large = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.RecordBatch.from_arrays(batch.columns, batch.schema.names)
+        gram, segment = rows.column("gram").to_numpy(), rows.column("segment")
+        same = pc.equal(segment.slice(1), segment.slice(0, len(segment) - 1)).to_numpy(zero_copy_only=False)
+        copy = np.append(gram[0] == last_gram and segment[0].as_py() == last_segment, same & (gram[1:] == gram[:-1])).astype(bool)
+        last_gram, last_segment = gram[-1], segment[-1].as_py()
+        if copy.any():
+            gone = rows.filter(pa.array(copy))
+            lo = gone.column("start").to_numpy()
+            yield ranges_of(gone.column("doc_id").to_numpy(), lo, lo + pc.binary_length(gone.column("segment")).to_numpy())
+            rows = rows.filter(pa.array(~copy))
+        more = int((rows.column("gram").to_numpy() == large).sum()) if large is not None else 0
+        if more:
+            yield dealt_again(rows.slice(0, more), length, width)
+            rows = rows.slice(more)
+        if not rows.num_rows:
+            continue
+        held.append(rows)
+        size += rows.nbytes
+        if size >= COMPARED_BYTES:
+            rows = pa.concat_batches(held)
+            gram = rows.column("gram").to_numpy()
+            whole = int(np.searchsorted(gram, gram[-1]))  # the last gram may go on
+            for part in cut_groups(rows.slice(0, whole)):
+                yield settle(part, length)
+            held = [rows.slice(whole)]
+            size = held[0].nbytes
+            if width and size >= COMPARED_BYTES:
+                large = gram[-1]
+                yield dealt_again(held[0], length, width)
+                held, size = [], 0
+    if held:
+        for part in cut_groups(pa.concat_batches(held)):
+            yield settle(part, length)
+
+
 def compared(segments: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id, lo and hi of the repeated strings among ``segments`` (gram, doc_id, start, segment)."""
-    def settle(rows: pa.RecordBatch) -> pa.RecordBatch:
-        docs, starts = rows.column("doc_id").to_numpy(), rows.column("start").to_numpy().astype(np.int64)
-        text, offset = earlier_strings(rows.column("segment").to_pylist(), docs, starts, length)
-        text, at = (np.array(v) for v in (text, starts[text] + offset))
-        by = np.lexsort((at, docs[text]))
-        doc, at = docs[text[by]], at[by]
-        cut = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + 1))[:len(doc)])
-        ends = np.append(cut[1:], len(doc))[:len(cut)] - 1
-        return pa.RecordBatch.from_arrays([pa.array(doc[cut]), pa.array(at[cut]), pa.array(at[ends] + length)], ["doc_id", "lo", "hi"])
-
-    def run(batches) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            held.append(batch if not held else batch.cast(held[0].schema))
-            size += batch.nbytes
-            if size >= COMPARED_BYTES:
-                rows = pa.concat_batches(held)
-                gram = rows.column("gram").to_numpy()
-                whole = int(np.searchsorted(gram, gram[-1]))  # the last gram may go on
-                for part in cut_groups(rows.slice(0, whole)):
-                    yield settle(part)
-                held = [rows.slice(whole)]
-                size = held[0].nbytes if whole else 0
-        if held:
-            for part in cut_groups(pa.concat_batches(held)):
-                yield settle(part)
-
-    dealt = segments.repartition("gram").sortWithinPartitions("gram")
-    return dealt.mapInArrow(run, "doc_id long, lo long, hi long")
+    ranges = None
+    for width in (length - (length - GRAM) // 2, length - (length - GRAM) // 8, length, None):
+        dealt = segments.repartition("gram").sortWithinPartitions("gram", "segment", "doc_id", "start")
+        found = cut_lineage(dealt.mapInArrow(lambda batches, width=width: settle_groups(batches, length, width),
+                                             "gram long, doc_id long, lo long, hi long, segment binary"))
+        settled = found.where("gram is null").select("doc_id", "lo", "hi")
+        ranges = settled if ranges is None else ranges.unionByName(settled)
+        segments = found.where("gram is not null").select("gram", "doc_id", F.col("lo").alias("start"), "segment")
+        if segments.isEmpty():
+            break
+    return ranges
 
 
 def cut_groups(rows: pa.RecordBatch, size: int = COMPARED_BYTES) -> Iterator[pa.RecordBatch]:
