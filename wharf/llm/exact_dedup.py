@@ -56,9 +56,15 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with their columns and texts unchanged."""
-    gone = exact_groups(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("__gone"))
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["__gone"]), "left_anti")
+    """The documents that stay, with their columns and texts unchanged: one row of each group of equal texts.
+
+    Rows are told apart by identifier and text, so rows that share an identifier, or have none, lose only
+    copies; of rows equal in both, one stays.
+    """
+    key = lambda digest: F.concat_ws(":", digest, F.col(id_col).cast("string"))  # without an identifier, the digest alone
+    gone = exact_groups(docs, id_col, text_col).where(~F.col("kept")).select(key(F.col("text_sha256")).alias("__key")).distinct()
+    keyed = docs.withColumn("__key", key(F.sha2(normalised(F.col(text_col)), 256)))
+    return keyed.join(gone, "__key", "left_anti").dropDuplicates(["__key"]).select(*docs.columns)
 
 
 def exact_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
