@@ -39,3 +39,12 @@ def with_group(rows: DataFrame, keys: list[str], run: str, partial: list[Column]
     totals = parts.groupBy(*keys).agg(*total)
     back = parts.select(run, *keys).join(totals, keys)
     return rows.join(back, [run, *keys])
+
+
+def looked_up(rows: DataFrame, keys: list[str], run: str, table: DataFrame) -> DataFrame:
+    """``rows`` with the columns that ``table`` holds for their keys.
+
+    The table meets the distinct (run, keys) first and the rows on (run, keys) after that, so a key that a
+    third of all rows have is spread over all runs.
+    """
+    return rows.join(rows.select(run, *keys).distinct().join(table, keys), [run, *keys])
