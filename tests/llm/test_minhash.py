@@ -75,12 +75,13 @@ def test_shared_and_missing_identifiers(spark):
 def test_posterior_bounds_let_similar_pairs_stay():
     r = np.random.default_rng(4)
     kept = {}
-    for share in (0.5, 0.86):
+    for share in (0.5, 0.82, 0.86):
         pairs = []
         for _ in range(300):
             common = r.integers(0, 2 ** 63, int(400 * share), np.uint64)
             own = lambda: r.integers(0, 2 ** 63, (400 - len(common)) // 2, np.uint64)
-            pairs.append([minhash.signature(np.concatenate([common, own()])) for _ in range(2)])
-        a, b = (np.array([p[side] for p in pairs]) for side in range(2))
+            pairs.append([np.concatenate([common, own()]) for _ in range(2)])
+        a, b = (minhash.Signed.of([minhash.signature(p[side]).tobytes() for p in pairs], [minhash.parity(p[side]).tobytes() for p in pairs],
+                                  np.array([len(p[side]) for p in pairs])) for side in range(2))
         kept[share] = len(minhash.outlasting(a, b, np.arange(300), np.arange(300)))
-    assert kept == {0.5: 0, 0.86: 300}
+    assert kept == {0.5: 0, 0.82: 0, 0.86: 300}

@@ -4,6 +4,7 @@ Equal shingle sets are one node.  A node's signature has one byte for each of 25
 agree in a whole band of it are candidates.  Their signatures are compared batch by batch: after each batch, a
 pair goes once its posterior probability of being similar enough falls below the chosen chance of a miss.
 Only the pairs that outlast all batches have their full sets compared, and that comparison alone makes a link.
+It starts with the parities of both sets, which refute most pairs below the threshold where their signatures are.
 
 A group of copies isn't expanded into pairs.  Every node is first compared with the most central node of each
 of its buckets.  Where that leaves a bucket in several components, its nodes are compared across components,
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,7 @@ BAND = 8
 BATCH = 32
 MISS = 1e-6
 BLOCK = 1024
+PARITIES = 2048
 _FACTORS = np.random.default_rng(1).integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -65,38 +68,52 @@ def least_matches(percent: int = PERCENT, miss: float = MISS) -> list[int]:
     return found
 
 
-def outlasting(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Which pairs of rows left[i] of ``a`` and right[i] of ``b`` stay after all batches."""
-    alive, equal = np.arange(len(left)), np.zeros(len(left), np.int32)
+class Signed(NamedTuple):
+    """Signatures and parities as rows of bytes, and the sizes of the sets."""
+
+    signature: np.ndarray
+    parity: np.ndarray
+    size: np.ndarray
+
+    @classmethod
+    def of(cls, signature: list[bytes], parity: list[bytes], size: np.ndarray) -> Signed:
+        rows = lambda column, width: np.frombuffer(b"".join(column), np.uint8).reshape(-1, width)
+        return cls(rows(signature, HASHES), rows(parity, PARITIES // 8), size)
+
+
+def parity(grams: np.ndarray) -> np.ndarray:
+    """One bit per class of grams: whether the set has an odd number of them."""
+    return np.packbits(np.bincount((grams % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1)
+
+
+def outlasting(a: Signed, b: Signed, left: np.ndarray, right: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """Which pairs of rows left[i] of ``a`` and right[i] of ``b`` may be similar enough.
+
+    Sizes and parities never refute a similar pair: sets differ in at least as many grams as in parities.
+    """
+    one, other = a.size[left], b.size[right]
+    alive = np.flatnonzero(100 * np.minimum(one, other) >= percent * np.maximum(one, other))
+    equal = np.zeros(len(left), np.int32)
     for batch, least in enumerate(least_matches(percent)):
         part = slice(batch * BATCH, (batch + 1) * BATCH)
-        for at in range(0, len(alive), 1 << 16):
-            some = alive[at:at + (1 << 16)]
-            equal[some] += (a[left[some], part] == b[right[some], part]).sum(axis=1, dtype=np.int32)
+        equal[alive] += (a.signature[left[alive], part] == b.signature[right[alive], part]).sum(axis=1, dtype=np.int32)
         alive = alive[equal[alive] >= least]
-    return alive
-
-
-def matrix(column: pd.Series | pa.Array) -> np.ndarray:
-    """Signatures as rows of bytes."""
-    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, HASHES)
+    apart = np.bitwise_count(a.parity[left[alive]] ^ b.parity[right[alive]]).sum(axis=1, dtype=np.int64)
+    return alive[(100 + percent) * apart <= (100 - percent) * (one + other)[alive]]
 
 
 def signed_sets(docs: DataFrame, words: int) -> DataFrame:
-    """id, hash, size, node (a digest of the set; NULL for an empty one) and signature of every document."""
-    schema = pa.schema([("id", pa.int64()), ("hash", pa.int64()), ("size", pa.int64()), ("node", pa.binary()), ("signature", pa.binary())])
+    """id, hash, size, node (a digest of the set; NULL for an empty one) signature and parity of every document."""
+    kinds = {"id": pa.int64(), "hash": pa.int64(), "size": pa.int64(), "node": pa.binary(), "signature": pa.binary(), "parity": pa.binary()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, signatures = [], [], []
-            for grams in shingle_sets(batch.column("text"), words):
-                sizes.append(len(grams))
-                nodes.append(blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None)
-                signatures.append(signature(grams).tobytes() if len(grams) else None)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("hash"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()),
-                                              pa.array(signatures, pa.binary())], schema=schema)
+            found = [(len(grams), blake2b(grams.tobytes(), digest_size=16).digest(), signature(grams).tobytes(), parity(grams).tobytes())
+                     if len(grams) else (0, None, None, None) for grams in shingle_sets(batch.column("text"), words)]
+            columns = [batch.column("id"), batch.column("hash"), *(list(zip(*found)) or [[]] * 4)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], names=list(kinds))
 
-    return docs.mapInArrow(run, "id long, hash long, size long, node binary, signature binary")
+    return docs.mapInArrow(run, "id long, hash long, size long, node binary, signature binary, parity binary")
 
 
 def bucket_members(nodes: DataFrame) -> DataFrame:
@@ -108,23 +125,17 @@ def bucket_members(nodes: DataFrame) -> DataFrame:
     return rows.join(shared, "bucket")
 
 
-def with_signatures(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs (u, v) with both signatures and sizes; one v may be in a large part of all pairs."""
-    ends = lambda name: nodes.select(F.col("node").alias(name), F.struct("signature", "size").alias(f"{name}_signed"))
-    return looked_up(pairs.join(ends("u"), "u").withColumn("run", run_of("u")), ["v"], "run", ends("v"))
-
-
 def likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (u, v) that outlast the comparison of their signatures."""
+    """The pairs (u, v) that outlast the comparison of their signatures; one v may be in a large part of all pairs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            side = lambda name: Signed.of(*(batch.column(f"{name}_{c}").to_pylist() for c in ("signature", "parity")), batch.column(f"{name}_size").to_numpy())
             every = np.arange(batch.num_rows)
-            stay = outlasting(matrix(batch.column("a").to_pylist()), matrix(batch.column("b").to_pylist()), every, every, percent)
-            yield batch.select(["u", "v"]).take(pa.array(stay))
+            yield batch.select(["u", "v"]).take(pa.array(outlasting(side("u"), side("v"), every, every, percent)))
 
-    sizes = F.least("u_signed.size", "v_signed.size") * 100 >= F.greatest("u_signed.size", "v_signed.size") * percent
-    return (with_signatures(pairs, nodes).where(sizes)
-            .select("u", "v", F.col("u_signed.signature").alias("a"), F.col("v_signed.signature").alias("b")).mapInArrow(run, "u binary, v binary"))
+    ends = lambda name: nodes.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in Signed._fields))
+    both = looked_up(pairs.join(ends("u"), "u").withColumn("run", run_of("u")), ["v"], "run", ends("v"))
+    return both.mapInArrow(run, "u binary, v binary")
 
 
 def across_components(members: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
@@ -133,14 +144,14 @@ def across_components(members: DataFrame, nodes: DataFrame, roots: DataFrame, pe
     A bucket is dealt out in blocks of about :data:`BLOCK` nodes, and a task compares two blocks at a time.
     """
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        signatures, sizes = matrix(rows["signature"]), rows["size"].to_numpy()
+        signed = Signed.of(rows["signature"], rows["parity"], rows["size"].to_numpy())
         names, root, low = rows["node"].tolist(), pd.factorize(rows["root"])[0], (rows["block"] == rows["low"]).to_numpy()
         one = rows["low"].iat[0] == rows["high"].iat[0]
         found = []
         for i in np.flatnonzero(low):
             other = np.arange(i + 1, len(rows)) if one else np.flatnonzero(~low)
-            other = other[(root[other] != root[i]) & (100 * np.minimum(sizes[other], sizes[i]) >= percent * np.maximum(sizes[other], sizes[i]))]
-            stay = outlasting(signatures, signatures, np.full(len(other), i), other, percent)
+            other = other[root[other] != root[i]]
+            stay = outlasting(signed, signed, np.full(len(other), i), other, percent)
             found += [(names[i], names[j]) for j in other[stay]]
         return pd.DataFrame(found, columns=["u", "v"])
 
@@ -150,7 +161,7 @@ def across_components(members: DataFrame, nodes: DataFrame, roots: DataFrame, pe
     dealt = (placed.join(mixed, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("bucket", "node", "root", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    return (dealt.join(nodes.select("node", "signature", "size"), "node").groupBy("bucket", "low", "high")
+    return (dealt.join(nodes.select("node", *Signed._fields), "node").groupBy("bucket", "low", "high")
             .applyInPandas(run, "u binary, v binary").distinct())
 
 
@@ -208,7 +219,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(signed_sets(source.withColumn("hash", F.xxhash64("text")), words).withColumn("run", run_of("id")))
     nodes = stored(signed.where("node is not null").groupBy("node").agg(
-        F.first("signature").alias("signature"), F.first("size").alias("size"), F.min(F.struct("id", "hash")).alias("place")))
+        *(F.first(c).alias(c) for c in Signed._fields), F.min(F.struct("id", "hash")).alias("place")))
     roots = linked_components(nodes, source, words, percent)
     parts = (signed.where("node is not null").groupBy("run", "node").agg(F.min("id").alias("least"))
              .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
