@@ -104,6 +104,11 @@ def test_incremental_file_load_loads_each_version_once(spark, scratch):
     _write(root, "/p/a.csv", b"1;Dupont;Jo;01/02/2000\n", t2)
     log3 = landing.incremental_file_load(spark, root, target, state)
     assert log3.count() == 3 and spark.read.parquet(target).count() == 5
+    for name in ("/_c.csv", "/.d.csv", "/empty.csv"):
+        _write(root, name, b"" if "empty" in name else b"x\n", t2)
+    for _ in range(2):
+        log4 = landing.incremental_file_load(spark, root, target, state)
+        assert log4.count() == 6 and spark.read.parquet(target).count() == 7
 
 
 def test_people_file_flow_routes_and_skips_headers(spark, scratch):

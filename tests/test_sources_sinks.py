@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from wharf import sinks, sources
-from wharf.plans import databases
+from wharf.plans import databases, landing
+from wharf.sources import files
 from wharf.sources.delimited import declare_staging_table
 
 # Made-up people rows with odd text (separator inside a field, empty and padded names).
@@ -114,3 +115,57 @@ def test_jdbc_partitioned_and_incremental(spark, scratch):
     assert databases.extract_table(spark, url, "t", "k", target, state).count() == 101
     part = sources.scan_jdbc(spark, url, "t", "k", 1, 102, 4, since=50, properties={"driver": databases.DERBY_DRIVER})
     assert part.count() == 51
+
+
+def test_stopped_extract_is_repeated_without_doubling(spark, scratch, monkeypatch):
+    url = databases.in_memory_database()
+
+    def enter(low, high):
+        (spark.range(low, high).select(F.col("id").alias("k")).write.format("jdbc").option("url", url).option("dbtable", "t")
+         .option("driver", databases.DERBY_DRIVER).mode("append").save())
+
+    target, state = os.path.join(scratch, "target"), os.path.join(scratch, "state")
+    extract = lambda: sorted(r.k for r in databases.extract_table(spark, url, "t", "k", target, state).collect())
+    commit = databases.commit_run
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    for low, high in ((0, 10), (10, 25), (25, 26)):
+        enter(low, high)
+        monkeypatch.setattr(databases, "commit_run", stop)
+        with pytest.raises(KeyboardInterrupt):
+            extract()
+        if low:
+            assert sorted(r.k for r in databases.extracted_rows(spark, target, state).collect()) == list(range(low))
+        monkeypatch.setattr(databases, "commit_run", commit)
+        assert extract() == list(range(high)) == extract()
+
+
+def test_listing_names_every_file(spark, scratch):
+    names = ["/.b.csv", "/_a.csv", "/deep/er/_x/.y.csv", "/empty.csv", "/UPPER.CSV"]
+    for name in names:
+        os.makedirs(os.path.dirname(scratch + name), exist_ok=True)
+        with open(scratch + name, "w") as fh:
+            fh.write("" if "empty" in name else "x")
+    listed = sources.file_inventory(spark, scratch)
+    assert sorted((r.path, r.size) for r in listed.collect()) == sorted((n, int("empty" not in n)) for n in names)
+    assert sorted(r.path for r in sources.file_inventory(spark, scratch, glob="*.csv").collect()) == sorted(names[:4])
+    assert {r.path for r in sources.file_inventory(spark, scratch, recursive=False).collect()} == set(names) - {names[2]}
+
+
+@pytest.mark.parametrize("block", [1, 2, 7, 50, 1 << 20])
+def test_lines_of_files_read_in_blocks(spark, scratch, monkeypatch, block):
+    bodies = [b"", b"\n", b"a", b"a\n", b"\n\na\n\n", b"one\ntwo\r\n" + b"long" * 30 + b"\n\nend", b"caf\xe9\n\xff\n" * 9]
+    for at, body in enumerate(bodies):
+        with open(os.path.join(scratch, f"{at}.txt"), "wb") as fh:
+            fh.write(body)
+    monkeypatch.setattr(files, "PIECE_BYTES", 5)
+    versions = landing.list_versions(spark, scratch)
+    got = sorted((r.path, r.line_no, bytes(r.content)) for r in files.file_lines(spark, scratch, versions, block).collect())
+    assert got == [(f"/{at}.txt", number, line) for at, body in enumerate(bodies)
+                   for number, line in enumerate(body.split(b"\n")[:-1] if body.endswith(b"\n") or not body else body.split(b"\n"), 1)]
+    versions.persist().count()
+    os.utime(os.path.join(scratch, "2.txt"), (1, 1))
+    with pytest.raises(Exception, match="changed while it was read"):
+        files.file_lines(spark, scratch, versions.where("path = '/2.txt'")).collect()

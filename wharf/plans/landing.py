@@ -2,9 +2,9 @@
 
 Files land in a folder and may be replaced later by an edited version, so a file version
 is a ``(path, modified)`` pair.  Each poll lists the folder without reading content,
-anti-joins the listing with the versions already loaded, reads only the new versions
-(the listing's modification-time bound is pushed into the file scan so older files are
-skipped), splits them into numbered lines, and commits lines and versions idempotently:
+anti-joins the listing with the versions already loaded, reads only the new versions as
+numbered lines (in byte ranges, so files may be of any size), and commits lines and
+versions idempotently:
 a batch is keyed by a hash of its version set, so a rerun of the same batch overwrites
 instead of appending twice.
 """
@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from wharf.functions import decode_mixed, is_latin1, stable_name, timestamp_text
 from wharf.sinks.tables import session_setting
-from wharf.session import read_table
-from wharf.sources import file_inventory
-from wharf.sources.files import qualified_root
+from wharf.session import path_exists, read_table
+from wharf.sources.files import file_inventory, file_lines
 
 LINE_SCHEMA = "path STRING, modified TIMESTAMP_NTZ, line_no INT, content BINARY"
 LOG_SCHEMA = "path STRING, modified TIMESTAMP_NTZ, lines BIGINT, bytes BIGINT, load_id STRING"
@@ -62,37 +61,9 @@ def parse_people_lines(lines: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- polling
 
 def list_versions(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Current file versions under ``root``: relative path and modification time (no content)."""
-    inv = file_inventory(spark, root, recursive=True, glob=glob)
-    return inv.select("path", F.col("modified").cast("timestamp_ntz").alias("modified"), "size")
-
-
-def read_versions(spark: SparkSession, root: str, versions: DataFrame, glob: str | None = None) -> DataFrame:
-    """Numbered lines of the given file versions.
-
-    The earliest wanted modification time is pushed into the binary-file scan, so files
-    older than every wanted version are skipped without being read; the scan is then
-    semi-joined to the exact versions."""
-    floor = versions.agg(F.min("modified")).first()[0]
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(root)
-    base = qualified_root(spark, root)
-    rel = F.substring(F.col("path"), len(base) + 1, 1 << 30)
-    files = files.select(rel.alias("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
-                         "content")
-    if floor is not None:
-        files = files.where(F.col("modified") >= F.lit(floor))
-    wanted = files.join(versions.select("path", "modified"), ["path", "modified"], "left_semi")
-    # Latin-1 maps every byte to one character, so splitting the decoded text on line feeds
-    # and encoding the pieces back gives the original bytes of every line.
-    text = F.decode(F.col("content"), "ISO-8859-1")
-    pieces = F.split(text, "\n", -1)
-    body = F.when(text.endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    exploded = wanted.select("path", "modified", F.posexplode(body).alias("_i", "_line"))
-    return exploded.select("path", "modified", (F.col("_i") + 1).cast("int").alias("line_no"),
-                           F.encode(F.col("_line"), "ISO-8859-1").alias("content"))
+    """Current file versions under ``root``: relative path, modification time (also as a number) and size."""
+    return file_inventory(spark, root, recursive=True, glob=glob).select(
+        "path", F.col("modified").cast("timestamp_ntz").alias("modified"), "size", F.unix_micros("modified").alias("stamp"))
 
 
 def _load_id(versions: DataFrame) -> str:
@@ -105,18 +76,11 @@ def _load_id(versions: DataFrame) -> str:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def poll_versions(spark: SparkSession, root: str, target: str, state: str, glob: str | None = None,
                   process=None) -> str | None:
     """Load the lines of new or updated file versions under ``root`` into ``target`` and record
@@ -130,19 +94,21 @@ def poll_versions(spark: SparkSession, root: str, target: str, state: str, glob:
     changes nothing.  Returns the committed ``load_id``, or None when nothing was new."""
     listed = list_versions(spark, root, glob)
     done = _read_or_empty(spark, state, LOG_SCHEMA).select("path", "modified")
-    new = listed.join(done, ["path", "modified"], "left_anti").select("path", "modified").persist()
+    new = listed.join(done, ["path", "modified"], "left_anti").persist()
     try:
         if new.isEmpty():
             return None
         load_id = _load_id(new)
-        lines = read_versions(spark, root, new, glob).withColumn("load_id", F.lit(load_id))
+        lines = file_lines(spark, root, new).withColumn("load_id", F.lit(load_id))
         with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             lines.write.mode("overwrite").partitionBy("load_id").parquet(target)
-            written = spark.read.parquet(target).where(F.col("load_id") == load_id)
+            written = spark.read.schema(f"{LINE_SCHEMA}, load_id STRING").parquet(target).where(F.col("load_id") == load_id)
             if process is not None:
                 process(written, load_id)
-            log = written.groupBy("path", "modified").agg(F.count(F.lit(1)).alias("lines"),
-                                                          F.sum(F.length("content")).cast("bigint").alias("bytes"))
+            counts = written.groupBy("path", "modified").agg(F.count(F.lit(1)).alias("lines"),
+                                                             F.sum(F.length("content")).cast("bigint").alias("bytes"))
+            log = (new.select("path", "modified").join(counts, ["path", "modified"], "left")  # an empty file is loaded too
+                   .fillna(0, ["lines", "bytes"]))
             log.withColumn("load_id", F.lit(load_id)).write.mode("overwrite").partitionBy("load_id").parquet(state)
         return load_id
     finally:
@@ -152,7 +118,7 @@ def poll_versions(spark: SparkSession, root: str, target: str, state: str, glob:
 def committed(spark: SparkSession, data: str, state: str) -> DataFrame:
     """Rows of a batch-partitioned output whose batch is committed in ``state``."""
     ids = _read_or_empty(spark, state, LOG_SCHEMA).select("load_id").distinct()
-    return spark.read.parquet(data).join(F.broadcast(ids), "load_id", "left_semi")
+    return spark.read.parquet(data).join(ids, "load_id", "left_semi")
 
 
 def incremental_file_load(spark: SparkSession, root: str, target: str, state: str,
@@ -189,7 +155,7 @@ def ingest_people_files(spark: SparkSession, root: str, out: str, state: str) ->
         records.write.mode("overwrite").partitionBy("route", "load_id").parquet(out)
 
     poll_versions(spark, root, lines_path, state, glob="*.csv", process=land)
-    if not _exists(spark, out) or not _exists(spark, state):
+    if not path_exists(spark, out) or not path_exists(spark, state):
         return spark.createDataFrame([], RECORD_SCHEMA)
     return committed(spark, out, state).select("path", "modified", "line_no", "route", "id", "nom", "prenom",
                                                "date_text")

@@ -24,6 +24,12 @@ select employee_id, nom, prenom, date_naissance, annee_embauche, fonction, sexe,
 from integrated
 """
 
+EMPLOYEES_WITH_BONUSES = INTEGRATED_EMPLOYEES + """
+select i.employee_id, nom, prenom, date_naissance, annee_embauche, fonction, sexe, secteur, salaire, code_postal,
+       bonus_id, bonus_amount, bonus_year
+from integrated i left join employee_bonuses b on i.employee_id = b.id_empl
+"""
+
 SALARY_BY_SECTOR = INTEGRATED_EMPLOYEES + """
 select secteur, avg(salary)::double as avg_salary, min(salary) as min_salary, max(salary) as max_salary,
        count(*) as employee_count

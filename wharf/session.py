@@ -44,6 +44,12 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{root}/wharf-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whichever file system the path names."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the reliable checkpoint folder and return the re-read frame."""
     checkpoint_root(df.sparkSession)
