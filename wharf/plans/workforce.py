@@ -249,9 +249,9 @@ def salary_box_fences(employees: DataFrame, k: float = 1.5) -> DataFrame:
     """Employees whose known salary lies outside the box-plot fences q1 - k*IQR and
     q3 + k*IQR, quartiles interpolated exactly over all known salaries."""
     df = with_salary(employees)
-    q = df.agg(F.percentile(F.col("salary").cast("double"), [0.25, 0.75]).alias("_q"))
-    fences = q.select((F.col("_q")[0] - k * (F.col("_q")[1] - F.col("_q")[0])).alias("low_fence"),
-                      (F.col("_q")[1] + k * (F.col("_q")[1] - F.col("_q")[0])).alias("high_fence"))
+    q1, q3 = F.get("quantiles", F.lit(0)), F.get("quantiles", F.lit(1))
+    fences = stats.exact_quantiles(df, "salary", [0.25, 0.75]).select(
+        (q1 - k * (q3 - q1)).alias("low_fence"), (q3 + k * (q3 - q1)).alias("high_fence"))
     out = constant_join(df.where(F.col("salary").isNotNull()), fences)
     return out.where((F.col("salary") < F.col("low_fence")) | (F.col("salary") > F.col("high_fence"))).select(
         "employee_id", "secteur", "salary", "low_fence", "high_fence")
