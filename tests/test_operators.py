@@ -4,6 +4,7 @@ streams and audits."""
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 import pandas as pd
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wharf.operators import quality, relational, text
 from wharf.operators.udf import apply_udf
+from wharf.sinks.tables import session_setting
 from wharf.streaming.emit import stream_emit, stream_files
 
 
@@ -154,3 +156,19 @@ def test_small_relational_and_stat_helpers(spark):
     assert tuple(stats.most_frequent(df, "k").first()) == (None, 2)
     summary = {r.statistic: r.value for r in stats.summary_approx(df, "v").collect()}
     assert summary["count"] == 3 and summary["min"] == 10.0 and summary["50%"] == 30.0
+
+
+def test_full_join_splits_a_busy_key(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k"}
+    a = spark.range(60000).select(F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 3 == 1, F.col("id")).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("x"))
+    b = spark.createDataFrame([(1, "one"), (-5, "other"), (None, "none")], "k long, y string")
+    with ExitStack() as stack:
+        for key, value in settings.items():
+            stack.enter_context(session_setting(spark, key, value))
+        joined = relational.join_full_outer(a.repartition(8), b, "k").withColumn("task", F.spark_partition_id()).toPandas()
+    plain = a.join(b, "k", "full").toPandas()
+    order = ["k", "x", "y"]
+    assert joined[order].sort_values(order).reset_index(drop=True).equals(plain[order].sort_values(order).reset_index(drop=True))
+    assert joined[joined["k"] == 1]["task"].nunique() > 1 and joined[joined["k"].isna()]["task"].nunique() > 1

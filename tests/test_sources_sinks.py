@@ -169,3 +169,9 @@ def test_lines_of_files_read_in_blocks(spark, scratch, monkeypatch, block):
     os.utime(os.path.join(scratch, "2.txt"), (1, 1))
     with pytest.raises(Exception, match="changed while it was read"):
         files.file_lines(spark, scratch, versions.where("path = '/2.txt'")).collect()
+
+
+def test_partitioned_files_keep_text_as_it_is(spark, scratch):
+    df = spark.createDataFrame([(1, ""), (2, None), (3, "007"), (4, "a/b=c")], "n int, sector string")
+    sinks.write_partitioned(df, scratch + "/parts", ["sector"])
+    assert sorted(sinks.read_partitioned(spark, scratch + "/parts", ["sector"]).select("n", "sector").collect()) == sorted(df.collect())

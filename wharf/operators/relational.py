@@ -8,9 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Largest literal lookup that is broadcast to every task; above it the join shuffles.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Select, reorder and rename columns: ``{new_name: existing_column}``."""
@@ -72,15 +69,6 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.na.drop("any")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a lookup only after checking its row count; otherwise a plain join side.
-
-    Use it for literal or fixed lookups.  Dimensions derived from large inputs are left to
-    adaptive execution, which broadcasts them only when their measured size is small."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def join_inner(frames: Sequence[DataFrame], keys: Sequence[Sequence[str] | str]) -> DataFrame:
     """Chain inner joins; ``keys[i]`` joins ``frames[i+1]`` (same-named key columns)."""
     out = frames[0]
@@ -105,8 +93,14 @@ def join_anti(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> D
 
 
 def join_full_outer(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
-    """Full outer join that keeps one merged key column."""
-    return a.join(b, key, "full")
+    """Full outer join that keeps one merged key column; no other column may be in both.
+
+    It is an inner join and the rows that each side has alone.  Adaptive execution splits a busy key of
+    these joins over several tasks, which it can't do in a full join, and rows without a key, which match
+    nothing, aren't shuffled at all."""
+    alone = [side.where(F.col(key).isNotNull()).join(other.select(key).distinct(), key, "left_anti").unionByName(
+        side.where(F.col(key).isNull())) for side, other in ((a, b), (b, a))]
+    return a.join(b, key).unionByName(alone[0], allowMissingColumns=True).unionByName(alone[1], allowMissingColumns=True)
 
 
 def join_suffixed(a: DataFrame, b: DataFrame, key: str, suffixes: tuple[str, str] = ("_x", "_y"),

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from wharf.functions import add_days, code_prefix, fields_to_json, parse_date, postal_department, year_of
 from wharf.operators.quality import invalid_date_ranges, orphan_report
-from wharf.operators.relational import bounded_broadcast, constant_join, top_k
+from wharf.operators.relational import constant_join, top_k
 from wharf.sinks.tables import latest_per_key, overwrite_partitions, session_setting, write_bucketed
 from wharf.session import read_table, work_path
 
@@ -39,12 +39,11 @@ def load_facilities(staging: DataFrame, departments: DataFrame) -> DataFrame:
     """Facility dimension ``(id, name, region)``.
 
     Distinct (id, name, postal code) triples with a non-empty id and a non-NULL name; the
-    region is looked up from the postal code's department, 'Unknown' when it has none.
-    The department lookup is a fixed-size table, broadcast after a row-count check."""
+    region is looked up from the postal code's department, 'Unknown' when it has none."""
     kept = staging.where(F.col("identifiant_organisation").isNotNull() & (F.col("identifiant_organisation") != "")
                          & F.col("raison_sociale_site").isNotNull())
     triples = kept.select("identifiant_organisation", "raison_sociale_site", "code_postal").distinct()
-    lookup = bounded_broadcast(departments.select(F.col("code").alias("_dept"), F.col("region").alias("_region")))
+    lookup = departments.select(F.col("code").alias("_dept"), F.col("region").alias("_region"))
     joined = triples.withColumn("_dept", postal_department("code_postal")).join(lookup, "_dept", "left")
     return joined.select(F.col("identifiant_organisation").alias("id"), F.col("raison_sociale_site").alias("name"),
                          F.coalesce(F.col("_region"), F.lit(UNKNOWN_REGION)).alias("region"))

@@ -17,7 +17,7 @@ from wharf.operators import stats
 from wharf.operators.quality import outliers, validate_quarantine
 from wharf.operators.relational import constant_join, route_by_content, top_k
 from wharf.session import read_table, work_path
-from wharf.sinks import write_csv, write_csv_single, write_json_lines, write_parquet, write_partitioned
+from wharf.sinks import write_csv, write_csv_single, write_json_lines, write_parquet, write_partitioned, read_partitioned
 from wharf.sources import scan_csv_encoded, scan_csv_infer, scan_csv_schema
 from wharf.sources.delimited import DISTINCT_EMPTY
 
@@ -344,7 +344,7 @@ def employee_eda_export(spark: SparkSession, integrated_csv: str, export_path: s
     df = df.withColumn("salary_numeric", extract_number(F.col("salaire").cast("string")))
     write_partitioned(df, export_path, ["secteur"])
     write_csv(salary_by_sector(df), stats_path)
-    back = spark.read.parquet(export_path)
+    back = read_partitioned(spark, export_path, ["secteur"])
     return back.select(F.col("employee_id").cast("bigint"), F.col("secteur").cast("string"),
                        F.col("salaire").cast("string"), F.col("salary_numeric").cast("int"))
 

@@ -7,6 +7,9 @@ from wharf.sinks.files import (
     write_files,
     write_json_lines,
     write_parquet,
+    read_partitioned,
+    with_partition_text,
+    without_partition_text,
     write_partitioned,
     write_text,
 )
@@ -33,10 +36,13 @@ __all__ = [
     "insert_overwrite",
     "latest_per_key",
     "overwrite_partitions",
+    "read_partitioned",
     "recover_partitions",
     "save_table",
     "session_setting",
     "upsert",
+    "with_partition_text",
+    "without_partition_text",
     "write_bucketed",
     "write_csv",
     "write_csv_single",
