@@ -193,3 +193,24 @@ def test_readmissions_ignore_repeated_lines(spark):
                                      "diagnosis_id string, year int")
     got = {(r.facility_id, r.year): (r.stays, r.readmitted) for r in stays.stay_readmissions(df).collect()}
     assert got == {("F1", 2020): (3, 2), ("F2", 2020): (2, 0)}
+
+
+def test_warehouse_loads_keep_other_years_and_are_found_again(spark, scratch):
+    register = spark.createDataFrame([("F1", "Clinic", "75001"), ("F2", "", "999")],
+                                     "identifiant_organisation string, raison_sociale_site string, code_postal string")
+    departments = spark.createDataFrame([("75", "Paris")], "code string, region string")
+    first = stay_rows(spark, [(1, 10, "F1", "A123", None, "01/02/2019", 3, "a.csv", 2), (2, 11, "F1", "B1", None, "05/06/2020", 1, "a.csv", 3)])
+    second = stay_rows(spark, [(3, 12, "F2", "B9", None, "07/07/2020", 2, "b.csv", 2)])
+    spark.sql("CREATE DATABASE IF NOT EXISTS load_case")
+
+    def report(staging):
+        tables = stays.load_warehouse(spark, staging, register, departments, scratch, "load_case")
+        return sorted(tuple(r) for r in stays.warehouse_load_report(tables).collect())
+
+    report(first)
+    expected = [("diagnoses", "B", 1, 1), ("facilities", "Paris", 1, 2), ("facilities", "Unknown", 1, 2),
+                ("hospitalisations", "2019", 1, 2), ("hospitalisations", "2020", 1, 2)]
+    assert report(second) == expected == report(second)
+    assert sorted((r.patient_id, r.source_file) for r in spark.table("load_case.hospitalisations").collect()) == [(10, "a.csv"), (12, "b.csv")]
+    spark.sql("DROP TABLE load_case.hospitalisations")  # another session's catalog doesn't know the table yet
+    assert report(second) == expected

@@ -8,7 +8,7 @@ inside whole-stage code generation; the audits are single aggregations and anti-
 
 from __future__ import annotations
 
-import logging
+from hashlib import blake2b
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,8 @@ from pyspark.sql.window import Window
 from wharf.functions import add_days, code_prefix, fields_to_json, parse_date, postal_department, year_of
 from wharf.operators.quality import invalid_date_ranges, orphan_report
 from wharf.operators.relational import constant_join, top_k
-from wharf.sinks.tables import latest_per_key, overwrite_partitions, session_setting, write_bucketed
-from wharf.session import read_table, work_path
-
-LOG = logging.getLogger("wharf.stays")
+from wharf.sinks.tables import latest_per_key, overwrite_partitions, recover_partitions, session_setting, write_bucketed
+from wharf.session import checkpoint_root, path_exists, read_table, work_path
 
 STAY_COLUMNS = ["in_date", "out_date", "patient_id", "facility_id", "diagnosis_id", "year"]
 FACILITY_COLUMNS = [
@@ -51,7 +49,8 @@ def load_facilities(staging: DataFrame, departments: DataFrame) -> DataFrame:
 
 def load_stays(staging: DataFrame) -> DataFrame:
     """Stay fact rows: strict dd/MM/yyyy admission date (unparsable dates stay, as NULL),
-    discharge = admission + length of stay, 4-character diagnosis id, admission year."""
+    discharge = admission + length of stay, 4-character diagnosis id, the extract file the line
+    came from, admission year."""
     kept = staging.where(F.col("id_patient").isNotNull() & F.col("identifiant_organisation").isNotNull()
                          & F.col("date_entree").isNotNull() & (F.col("date_entree") != ""))
     in_date = parse_date("date_entree", "dd/MM/yyyy")
@@ -61,6 +60,7 @@ def load_stays(staging: DataFrame) -> DataFrame:
         F.col("id_patient").alias("patient_id"),
         F.col("identifiant_organisation").alias("facility_id"),
         code_prefix("code_diagnostic", 4).alias("diagnosis_id"),
+        F.col("source_file"),
         year_of(in_date).alias("year"),
     )
 
@@ -94,28 +94,32 @@ def with_facility_region(stays: DataFrame, facilities: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- table loads
 
-def create_stay_table(spark: SparkSession, name: str, path: str) -> None:
-    """Create the stay fact table partitioned by year at ``path`` if it does not exist."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (in_date DATE, out_date DATE, patient_id BIGINT, "
-              f"facility_id STRING, diagnosis_id STRING, year INT) USING parquet PARTITIONED BY (year) "
-              f"LOCATION '{path}'")
+def create_stay_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
+    """Create the stay fact table partitioned by year at ``path`` if the catalog has none, with the years
+    that an earlier session left there."""
+    if spark.catalog.tableExists(name):
+        return
+    spark.sql(f"CREATE TABLE {name} (in_date DATE, out_date DATE, patient_id BIGINT, facility_id STRING, "
+              f"diagnosis_id STRING, source_file STRING, year INT) USING {fmt} PARTITIONED BY (year) LOCATION '{path}'")
+    if path_exists(spark, path):
+        recover_partitions(spark, name)
 
 
-def write_stays(stays: DataFrame, name: str, path: str) -> DataFrame:
+def write_stays(stays: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Load stays into the year-partitioned table: only the years present in ``stays`` (NULL
     year included) are replaced; other years are kept, and a rerun gives the same table."""
     spark = stays.sparkSession
-    create_stay_table(spark, name, path)
-    overwrite_partitions(stays.select(*STAY_COLUMNS), name)
+    create_stay_table(spark, name, path, fmt)
+    overwrite_partitions(stays, name)
     spark.catalog.refreshTable(name)
     return spark.table(name).select(*STAY_COLUMNS)
 
 
-def replace_table(df: DataFrame, name: str, path: str) -> DataFrame:
+def replace_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Replace a whole (unpartitioned) dimension table at ``path`` and return it."""
     spark = df.sparkSession
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-        df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+        df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -354,37 +358,40 @@ def _facilities(spark, d):
     return load_facilities(read_table(spark, d, "facility_staging"), read_table(spark, d, "departments"))
 
 
-def _table_name(label: str, path: str) -> str:
-    """A catalog name unique to one run: the label plus the run folder's suffix."""
-    return f"{label}_{path.rsplit('-', 1)[-1]}"
+def source_warehouse(spark: SparkSession, source_dir: str) -> tuple[str, str]:
+    """Database and folder of the tables loaded from ``source_dir``; every run and session finds the same ones."""
+    database = "stays_" + blake2b(source_dir.rstrip("/").encode(), digest_size=6).hexdigest()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return database, f"{checkpoint_root(spark).rstrip('/')}/wharf-tables/{database}"
 
 
-def _report(title: str, rows: DataFrame) -> None:
-    """Log a small report (a few rows by construction)."""
-    LOG.info("%s: %s", title, [tuple(r) for r in rows.collect()])
+def _report(title: str, rows: DataFrame, table: DataFrame | None = None) -> None:
+    """Print a small report (a few rows by construction), the table's row count first."""
+    size = [f"{table.count()} rows"] if table is not None else []
+    print(f"{title}:", *size, *(tuple(r) for r in rows.collect()), sep="\n  ")
 
 
 def load_facilities_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the facility table, report its row count and rows per region, and return it."""
-    path = work_path(spark, "facilities")
-    table = replace_table(_facilities(spark, source_dir), _table_name("facilities", path), path)
-    _report("facilities per region", facilities_per_region(table))
+    database, path = source_warehouse(spark, source_dir)
+    table = replace_table(_facilities(spark, source_dir), f"{database}.facilities", f"{path}/facilities", "orc")
+    _report("facilities per region", facilities_per_region(table), table)
     return table
 
 
 def load_stays_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the stay fact by year partitions and return the table."""
-    path = work_path(spark, "hospitalisations")
-    table = write_stays(load_stays(_staging(spark, source_dir)), _table_name("hospitalisations", path), path)
-    _report("stays per year", load_counts_per_year(table))
+    """Load the stay fact by year partitions, report its rows per year, and return the table."""
+    database, path = source_warehouse(spark, source_dir)
+    table = write_stays(load_stays(_staging(spark, source_dir)), f"{database}.hospitalisations", f"{path}/hospitalisations", "orc")
+    _report("stays per year", load_counts_per_year(table), table)
     return table
 
 
 def load_diagnoses_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace the diagnosis table and return it."""
-    path = work_path(spark, "diagnoses")
-    table = replace_table(load_diagnoses(_staging(spark, source_dir)), _table_name("diagnoses", path), path)
-    _report("most common first letters of diagnosis ids", diagnosis_letters(table))
+    """Replace the diagnosis table, report its row count and most common first letters, and return it."""
+    database, path = source_warehouse(spark, source_dir)
+    table = replace_table(load_diagnoses(_staging(spark, source_dir)), f"{database}.diagnoses", f"{path}/diagnoses", "orc")
+    _report("most common first letters of diagnosis ids", diagnosis_letters(table), table)
     return table
 
 
@@ -439,15 +446,16 @@ def facility_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bucket_stays_by_facility_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    path = work_path(spark, "hospitalisations_bucketed")
-    return write_stays_bucketed(load_stays(_staging(spark, source_dir)),
-                                _table_name("hospitalisations_bucketed", path), path)
+    """Save the stay fact bucketed by facility and return the table."""
+    database, path = source_warehouse(spark, source_dir)
+    return write_stays_bucketed(load_stays(_staging(spark, source_dir)), f"{database}.hospitalisations_bucketed",
+                                f"{path}/hospitalisations_bucketed")
 
 
 def upsert_stays_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the whole staging extract as one load to an empty current-stay table."""
     path = work_path(spark, "current_stays")
-    name = _table_name("current_stays", path)
+    name = f"current_stays_{path.rsplit('-', 1)[-1]}"
     create_current_stay_table(spark, name, path)
     upsert_stay_batch(spark, name, _staging(spark, source_dir), work_path(spark, "current_stays_stage"))
     return spark.table(name).drop("year")
@@ -465,21 +473,44 @@ def stay_records(staging: DataFrame) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, staging: DataFrame, register: DataFrame, departments: DataFrame,
-                   base_path: str, suffix: str = "") -> DataFrame:
-    """Load the whole warehouse, then audit what was saved.
-
-    Replaces the facility and diagnosis tables, loads the stay fact by year partitions, and
-    returns the one-row audit computed from the saved catalog tables (not from the staging
-    plans), so the audit checks what readers will see."""
-    names = {t: f"{t}{suffix}" for t in ("facilities", "hospitalisations", "diagnoses")}
-    facilities = replace_table(load_facilities(register, departments), names["facilities"],
-                               f"{base_path}/facilities")
-    hosp = write_stays(load_stays(staging), names["hospitalisations"], f"{base_path}/hospitalisations")
-    diagnoses = replace_table(load_diagnoses(staging), names["diagnoses"], f"{base_path}/diagnoses")
-    return warehouse_audit(facilities, hosp, diagnoses)
+                   base_path: str, database: str = "default", fmt: str = "orc") -> dict[str, DataFrame]:
+    """Load facilities, hospitalisations and diagnoses into tables of these names and return the saved tables.
+
+    A further run replaces both dimensions, but of the stays only the years it brings."""
+    return {
+        "facilities": replace_table(load_facilities(register, departments), f"{database}.facilities", f"{base_path}/facilities", fmt),
+        "hospitalisations": write_stays(load_stays(staging), f"{database}.hospitalisations", f"{base_path}/hospitalisations", fmt),
+        "diagnoses": replace_table(load_diagnoses(staging), f"{database}.diagnoses", f"{base_path}/diagnoses", fmt),
+    }
+
+
+def warehouse_load_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """What a load left in each table: rows per group and in all, as (table_name, group_value, n, total).
+
+    Facilities are grouped by region, stays by year, and diagnoses by first character, the ten most common."""
+    groups = {"facilities": F.col("region"), "hospitalisations": F.col("year").cast("string"), "diagnoses": F.substring("id", 1, 1)}
+    counts = None
+    for name, group in groups.items():
+        rows = tables[name].groupBy(group.alias("group_value")).agg(F.count(F.lit(1)).alias("n"))
+        rows = constant_join(rows, rows.agg(F.sum("n").alias("total")))
+        if name == "diagnoses":
+            rows = top_k(rows, [F.col("n").desc(), F.col("group_value").asc_nulls_last()], 10, rank_name=None)
+        rows = rows.select(F.lit(name).alias("table_name"), "group_value", "n", "total")
+        counts = rows if counts is None else counts.unionByName(rows)
+    return counts
+
+
+def _load(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    database, path = source_warehouse(spark, source_dir)
+    return load_warehouse(spark, _staging(spark, source_dir), read_table(spark, source_dir, "facility_staging"),
+                          read_table(spark, source_dir, "departments"), path, database)
 
 
 def load_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    base = work_path(spark, "warehouse")
-    return load_warehouse(spark, _staging(spark, source_dir), read_table(spark, source_dir, "facility_staging"),
-                          read_table(spark, source_dir, "departments"), base, "_" + base.rsplit("-", 1)[-1])
+    """Load the whole warehouse and audit the saved tables, which is what readers will see."""
+    return warehouse_audit(*_load(spark, source_dir).values())
+
+
+def warehouse_load_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the whole warehouse and report what the load left in its tables."""
+    return warehouse_load_report(_load(spark, source_dir))

@@ -39,6 +39,16 @@ LOAD_STAYS = WAREHOUSE + "select in_date, out_date, patient_id, facility_id, dia
 
 LOAD_DIAGNOSES = WAREHOUSE + "select id, name from diagnoses"
 
+WAREHOUSE_LOAD_REPORT = WAREHOUSE + """
+, letters as (select id[1] as letter, count(*) as n from diagnoses group by letter order by n desc, letter limit 10)
+select 'facilities' as table_name, region as group_value, count(*) as n, (select count(*) from facilities) as total
+from facilities group by region
+union all
+select 'hospitalisations', year::varchar, count(*), (select count(*) from hosp) from hosp group by year
+union all
+select 'diagnoses', letter, n, (select count(*) from diagnoses) from letters
+"""
+
 WAREHOUSE_AUDIT = WAREHOUSE + """
 select (select count(*) from facilities) as facilities, (select count(*) from hosp) as stays,
        (select count(*) from diagnoses) as diagnoses,
