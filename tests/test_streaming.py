@@ -4,9 +4,12 @@ from the same checkpoint, and the final state against brute force."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+import time
 from collections import Counter
 
+from wharf.streaming import files as stream_files
 from wharf.streaming import topics
 
 
@@ -47,3 +50,33 @@ def test_consume_keeps_values_as_stored(spark, scratch):
     topics.run(topics.consume_topic(topics.read_topic_folder(spark, folder), sink, ckpt))
     got = sorted(tuple(r) for r in spark.read.schema(topics.TOPIC_SCHEMA).parquet(sink).collect())
     assert got == sorted(ROUND_1)
+
+
+def test_merged_files_wait_for_three_lines(spark, scratch):
+    inbox, sink, state = (f"{scratch}/{n}" for n in ("in", "out", "state"))
+
+    def arrive(name, lines):
+        spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{scratch}/{name}")
+        os.makedirs(inbox, exist_ok=True)
+        [part] = [f for f in os.listdir(f"{scratch}/{name}") if f.startswith("part-")]
+        os.rename(f"{scratch}/{name}/{part}", f"{inbox}/{name}.txt")
+
+    def merged(until, wait=3600):
+        query = stream_files.merge_batches(stream_files.watch_text(spark, inbox), sink, state, max_records=10, wait_seconds=wait, lanes=1, every="1 second")
+        try:
+            for _ in range(60):
+                names = glob.glob(f"{sink}/part-*")
+                found = sorted(open(name).read().split("\n")[:-1] for name in names if os.path.getsize(name))
+                if sum(map(len, found)) >= until:
+                    return found
+                time.sleep(0.5)
+            raise AssertionError(found)
+        finally:
+            query.stop()
+
+    arrive("a", [str(i) for i in range(12)])
+    assert sorted(map(len, merged(10))) == [10]  # two lines are too few for a file of their own
+    arrive("b", ["x"])
+    assert sorted(map(len, merged(13))) == [3, 10]  # a restart keeps what waits
+    arrive("c", ["y", ""])
+    assert sorted(map(len, merged(15, wait=1))) == [2, 3, 10]

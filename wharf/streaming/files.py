@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from wharf.plans.stays import STAY_COLUMNS, enrich_with_facility, load_stays
+from wharf.sinks.tables import session_setting
 from wharf.sources.delimited import DISTINCT_EMPTY
 
 STAGING_SCHEMA = ("num_hospitalisation BIGINT, id_patient BIGINT, identifiant_organisation STRING, "
@@ -50,11 +54,58 @@ def watch_text(spark: SparkSession, folder: str, glob: str | None = None) -> Dat
     return reader.load(folder).select("value", F.col("_metadata.file_path").alias("source"))
 
 
-def merge_batches(lines: DataFrame, sink: str, checkpoint: str, max_records: int = 1000,
-                  available_now: bool = True, every: str = "1 minute") -> StreamingQuery:
-    """Pack arriving records into newline-joined text files of at most ``max_records`` lines,
-    flushed every ``every`` (each trigger writes what arrived since the last)."""
-    w = (lines.select("value").writeStream.format("text").option("path", sink)
-         .option("checkpointLocation", checkpoint).option("maxRecordsPerFile", max_records))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=every)
-    return w.start()
+class Merging(StatefulProcessor):
+    """Holds back lines until enough are there for a file, or until they have waited long enough."""
+
+    def __init__(self, least: int, most: int, wait_ms: int):
+        self.least, self.most, self.wait_ms = least, most, wait_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle, self.waiting = handle, handle.getListState("waiting", "value binary")
+
+    def held(self) -> list[bytes]:
+        return [bytes(row[0]) for row in self.waiting.get()] if self.waiting.exists() else []
+
+    def files(self, lines: list[bytes]) -> pd.DataFrame:
+        """One row per file: its lines, joined."""
+        return pd.DataFrame({"value": [b"\n".join(lines[at:at + self.most]) for at in range(0, len(lines), self.most)]}, dtype=object)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        lines, new = self.held(), not self.waiting.exists()
+        for batch in rows:
+            lines += batch["value"].tolist()
+            whole = len(lines) // self.most * self.most
+            yield self.files(lines[:whole])
+            lines = lines[whole:]
+        if len(lines) >= self.least:
+            yield self.files(lines)
+            lines = []
+        if lines:
+            self.waiting.put([(line,) for line in lines])
+            if new:
+                self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.wait_ms)
+        else:
+            self.waiting.clear()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield self.files(self.held())
+        self.waiting.clear()
+
+    def close(self) -> None:
+        pass
+
+
+def merge_batches(lines: DataFrame, sink: str, checkpoint: str, min_records: int = 3, max_records: int = 1000,
+                  wait_seconds: float = 60, lanes: int = 8, every: str = "10 seconds") -> StreamingQuery:
+    """Pack arriving records into newline-joined text files of ``min_records`` to ``max_records`` lines.
+
+    Lines too few for a file wait in keyed state, which the checkpoint keeps over restarts, and are written
+    after ``wait_seconds`` however few they are.  Lines are dealt out to ``lanes`` by their hash; each lane
+    fills files of its own, so no task sees all lines.  Their bytes stay as they are, whatever the encoding."""
+    spark = lines.sparkSession
+    dealt = lines.select(F.col("value").cast("binary").alias("value"), F.pmod(F.xxhash64("value"), F.lit(lanes)).alias("lane")).groupBy("lane")
+    merged = dealt.transformWithStateInPandas(Merging(min_records, max_records, int(wait_seconds * 1000)), "value binary", "append", "processingTime")
+    with session_setting(spark, "spark.sql.streaming.stateStore.providerClass",
+                         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"):
+        return (merged.select(F.col("value").cast("string")).writeStream.format("text").option("path", sink).option("checkpointLocation", checkpoint)
+                .option("maxRecordsPerFile", 1).trigger(processingTime=every).start())
