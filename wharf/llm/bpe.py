@@ -16,7 +16,6 @@ import hashlib
 import heapq
 import json
 import os
-import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -26,6 +25,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from wharf.session import read_table
 
@@ -33,8 +33,8 @@ VOCABULARY = "word_bpe_49k.json"
 NEW_WORDS = 50_000
 KEPT_WORDS = 800_000
 TEXTS = 512
-_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}--[{later}]]+|[\p{{N}}--[{later}]]"
-          r"|(?:[^\p{{White_Space}}\p{{L}}\p{{N}}]|[{later}])+")
+_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+_SETTLED = "\u0250"  # below it, all versions of Unicode agree on letters, digits and cases
 _GAPS = regex.compile(r"\p{White_Space}+")
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 
@@ -47,13 +47,6 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in seen else chr(next(rest)) for b in range(256)]
 
 
-def later_letters() -> str:
-    """Letters and digits of the basic plane that the regex library knows but Python's older Unicode
-    tables don't; the vocabulary's own tables are older too and take them for symbols."""
-    plane = "".join(c for c in map(chr, range(0x80, 0xD800)) if unicodedata.category(c) == "Cn")
-    return "".join(regex.findall(r"[\p{L}\p{N}]", plane)) or "\0"
-
-
 class PairIndexCoder:
     """Encodes words by the pair occurrence index; decodes identifiers to text.
 
@@ -69,12 +62,15 @@ class PairIndexCoder:
         self.inner = np.array([vocab[c] for c in letters])
         self.final = np.array([vocab[c + end] for c in letters])
         merges = [m if isinstance(m, list) else m.split(" ") for m in merges]
-        self.rank = {(vocab[a], vocab[b]): r for r, (a, b) in enumerate(merges)}
         self.merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in merges]
+        self.base = max(vocab.values()) + 3  # a pair is left * base + right, also next to the marks -1 and -2
+        self.rank = {a * self.base + b: r for r, (a, b, _) in enumerate(self.merges)}
+        self.pairs = np.array(sorted(self.rank))
+        self.ranks = np.array([self.rank[p] for p in self.pairs.tolist()])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in chain(vocab.items(), self.special.items())}
         self.special_pattern = "(" + "|".join(map(regex.escape, self.special)) + ")"
-        self.pattern = regex.compile(_WORDS.format(later=later_letters()), regex.V1)
+        self.library = Tokenizer.from_str(vocabulary)
         self.forget()
 
     @classmethod
@@ -93,10 +89,22 @@ class PairIndexCoder:
 
     def words(self, chunk: str) -> list[str]:
         """Normalised words of a text without white space."""
-        if chunk.isascii():
-            return [chunk.lower()] if chunk.isalpha() else self.pattern.findall(chunk.lower())
-        # the final sigma is an exception of str.lower alone
-        return self.pattern.findall(unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower())
+        if max(chunk) < _SETTLED:
+            lower = chunk.lower()
+            return [lower] if lower.isalpha() else _WORDS.findall(lower)
+        normal = self.library.normalizer.normalize_str(chunk)  # the vocabulary's own tables
+        return [normal[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def first_places(self, symbols: np.ndarray) -> dict[int, list[int]]:
+        """The positions of every pair that can be merged, by ascending rank."""
+        pairs = symbols[:-1].astype(np.int64) * self.base + symbols[1:]
+        found = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        at = np.flatnonzero(self.pairs[found] == pairs)
+        ranks = self.ranks[found[at]]
+        by = np.argsort(ranks, kind="stable")
+        cuts = np.flatnonzero(np.diff(ranks[by], prepend=-1))
+        at, own = at[by].tolist(), ranks[by][cuts].tolist()
+        return {r: at[a:b] for r, a, b in zip(own, cuts.tolist(), [*cuts[1:].tolist(), len(at)])}
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Identifiers of each word, as little-endian 32-bit numbers; all words share one pair index."""
@@ -106,34 +114,26 @@ class PairIndexCoder:
         symbols = start.tolist()
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
-        rank, places = self.rank, {}
-        for at, pair in enumerate(zip(symbols, symbols[1:])):
-            if pair in rank:
-                r = rank[pair]
-                if r in places:
-                    places[r].append(at)
-                else:
-                    places[r] = [at]
-        active = list(places)
-        heapq.heapify(active)
+        rank, base, places = self.rank.get, self.base, self.first_places(start)
+        active = list(places)  # in ascending order, which is a heap
         while active:
             r = heapq.heappop(active)
             left, right, merged = self.merges[r]
-            for at in sorted(places.pop(r)):
+            for at in sorted(places.pop(r)):  # positions that merges added come last
                 gone = after[at]
                 if symbols[at] != left or symbols[gone] != right:
                     continue  # an earlier merge took one of the two
                 symbols[at], symbols[gone] = merged, -2
                 follower, leader = after[gone], before[at]
                 after[at], before[follower] = follower, at
-                for place, pair in ((leader, (symbols[leader], merged)), (at, (merged, symbols[follower]))):
-                    if pair in rank:
-                        new = rank[pair]
-                        if new in places:
-                            places[new].append(place)
-                        else:
-                            places[new] = [place]
-                            heapq.heappush(active, new)
+                for place, new in ((leader, rank(symbols[leader] * base + merged)), (at, rank(merged * base + symbols[follower]))):
+                    if new is None:
+                        continue
+                    if new in places:
+                        places[new].append(place)
+                    else:
+                        places[new] = [place]
+                        heapq.heappush(active, new)
         final = np.array(symbols, np.int32)
         stay = final >= 0
         ends = (4 * np.cumsum(stay)[start == -1]).tolist()
