@@ -2,26 +2,40 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wharf.session import cut_lineage
+from wharf.session import work_path
 
 RUNS = 64
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables that this process stored
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the checkpoint folder and read from there, with the shuffle files behind it let go.
+    """``df`` written below the checkpoint folder and read from there, with the shuffle files behind it let go.
 
     Spark deletes shuffle files once the driver's JVM has collected the plans that own them, which a
     driver with little to do puts off for long; asking for a collection keeps an operator of many steps
-    from holding the files of all its steps at once.
+    from holding the files of all its steps at once.  :func:`release` deletes the table itself.
     """
-    kept = cut_lineage(df)
-    df.sparkSession.sparkContext._jvm.System.gc()
+    spark = df.sparkSession
+    folder = work_path(spark, "step")
+    df.write.parquet(folder)
+    spark.sparkContext._jvm.System.gc()
+    kept = spark.read.schema(df.schema).parquet(folder)
+    _FOLDERS[kept] = folder
     return kept
 
 
+def release(*steps: DataFrame) -> None:
+    """Delete the files of stored tables that nothing reads any more."""
+    for step in steps:
+        path = step.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(step))
+        path.getFileSystem(step.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run_of(identifier: str, runs: int = RUNS) -> Column:
     """The run (0 to runs - 1) that a row belongs to, from its identifier alone, so that a lost task's
     repetition puts it in the same one."""

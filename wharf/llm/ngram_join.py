@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wharf.llm.blocks import mix, run_hashes, text_blocks, word_hashes
 from wharf.llm.components import components
-from wharf.llm.groups import RUNS, run_of, stored, with_group
+from wharf.llm.groups import RUNS, looked_up, release, run_of, stored, with_group
 from wharf.session import read_table
 
 WORDS = 5
@@ -191,7 +191,7 @@ def central_pairs(shared: DataFrame, sketches: DataFrame, percent: int = PERCENT
     pairs = found.where((F.col("a_node") != F.col("b_node")) & may_link(percent, "a_", "b_")).select("a_node", "a_size", "b_node", "b_size").distinct()
     side = lambda prefix: named(sketches, prefix, "node", *SKETCH)
     near = pairs.join(side("a_"), "a_node").join(side("b_"), "b_node").where(may_be_similar(percent, "a_", "b_"))
-    return near.select(F.greatest("a_node", "b_node").alias("u"), F.least("a_node", "b_node").alias("v")).distinct()
+    return stored(near.select(F.greatest("a_node", "b_node").alias("u"), F.least("a_node", "b_node").alias("v")).distinct())
 
 
 def pairs_between(shared: DataFrame, sketches: DataFrame, roots: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -212,7 +212,9 @@ def pairs_between(shared: DataFrame, sketches: DataFrame, roots: DataFrame, perc
             & may_link(percent, "a_", "b_") & may_be_similar(percent, "a_", "b_"))
     within = side(others, "a_").join(side(others, "b_"), meet & (F.col("a_node") < F.col("b_node")))
     across = side(others, "a_").join(side(mixed.where("root = main"), "b_"), meet)
-    return within.unionByName(across).select(F.greatest("a_node", "b_node").alias("u"), F.least("a_node", "b_node").alias("v")).distinct()
+    found = stored(within.unionByName(across).select(F.greatest("a_node", "b_node").alias("u"), F.least("a_node", "b_node").alias("v")).distinct())
+    release(mixed)
+    return found
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int, orders: int) -> bool:
@@ -227,26 +229,27 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int, orders: int) -> bool:
 
 
 def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int = PERCENT, orders: int = MORE_ORDERS) -> DataFrame:
-    """The pairs whose sets are similar; sets are made again for the documents that stand for these nodes."""
-    pairs = stored(pairs)
+    """Those of the stored ``pairs`` whose sets are similar; sets are made again from the texts that stand for these nodes."""
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     stand = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node").select("doc_id", "node")
 
-    def sets(batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1))], pa.binary())], ["node", "grams"])
-
     def check(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hits = [similar(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), percent, orders)
-                    for a, b in zip(batch.column(2), batch.column(3))]
+            texts = batch.column(3).dictionary_encode()  # a central node's text comes again and again
+            others = list(shingle_sets(texts.dictionary))
+            hits = [similar(a, others[at], percent, orders) for a, at in zip(shingle_sets(batch.column(2)), texts.indices.to_pylist())]
             yield batch.select([0, 1]).filter(pa.array(hits, pa.bool_()))
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(stand, "doc_id").select("node", "text")
-    grams = stored(texts.mapInArrow(sets, "node long, grams binary"))
-    both = (pairs.join(grams.select(F.col("node").alias("u"), F.col("grams").alias("a")), "u")
-            .join(grams.select(F.col("node").alias("v"), F.col("grams").alias("b")), "v"))
-    return both.select("u", "v", "a", "b").mapInArrow(check, "u long, v long")
+    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(stand, "doc_id").select("node", "text"))
+    both = looked_up(pairs.join(named_text(texts, "u", "a"), "u").withColumn("run", run_of("u")), ["v"], "run", named_text(texts, "v", "b"))
+    found = stored(both.select("u", "v", "a", "b").mapInArrow(check, "u long, v long"))
+    release(pairs, texts)
+    return found
+
+
+def named_text(texts: DataFrame, node: str, text: str) -> DataFrame:
+    """Nodes and texts under these names."""
+    return texts.select(F.col("node").alias(node), F.col("text").alias(text))
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -261,8 +264,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared = stored(shared_prefixes(docs, common_grams(docs), percent))
     sketches = nodes.select("node", *SKETCH).dropDuplicates(["node"])
     nodes = nodes.drop(*SKETCH)
-    links = stored(linked(central_pairs(shared, sketches, percent), docs, nodes, percent))
+    links = linked(central_pairs(shared, sketches, percent), docs, nodes, percent)
     links = links.unionByName(linked(pairs_between(shared, sketches, components(links), percent), docs, nodes, percent))
+    release(shared)
     roots = components(links)
     parts = nodes.where("n_shingles > 0").groupBy("run", "node").agg(F.min("doc_id").alias("first"))
     placed = parts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

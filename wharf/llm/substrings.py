@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.llm.blocks import Block, span_hasher, text_blocks
-from wharf.session import cut_lineage, read_table
+from wharf.llm.groups import stored
+from wharf.session import read_table
 
 LENGTH = 100
 GRAM = 32
@@ -251,7 +252,7 @@ def compared(segments: DataFrame, length: int = LENGTH) -> DataFrame:
     ranges = None
     for width in (length - (length - GRAM) // 2, length - (length - GRAM) // 8, length, None):
         dealt = segments.repartition("gram").sortWithinPartitions("gram", "segment", "doc_id", "start")
-        found = cut_lineage(dealt.mapInArrow(lambda batches, width=width: settle_groups(batches, length, width),
+        found = stored(dealt.mapInArrow(lambda batches, width=width: settle_groups(batches, length, width),
                                              "gram long, doc_id long, lo long, hi long, segment binary"))
         settled = found.where("gram is null").select("doc_id", "lo", "hi")
         ranges = settled if ranges is None else ranges.unionByName(settled)
@@ -279,7 +280,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     stays.  Identifiers must be unique.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = cut_lineage(sort_out(stretch_table(texts, length)))
+    found = stored(sort_out(stretch_table(texts, length)))
 
     def cut(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
