@@ -107,15 +107,15 @@ def sketch(grams: np.ndarray) -> np.ndarray:
 
 
 def document_nodes(docs: DataFrame) -> DataFrame:
-    """doc_id, node, n_shingles and the sketch of every document."""
+    """doc_id, text_hash, node, n_shingles and the sketch of every document."""
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(node_of(s), len(s), *sketch(s).tolist()) for s in shingle_sets(batch.column(1))]
             columns = zip(*rows) if rows else [()] * (2 + len(SKETCH))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in columns)], ["doc_id", "node", "n_shingles", *SKETCH])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *(pa.array(c, pa.int64()) for c in columns)], names)
 
-    kinds = ", ".join(f"{c} long" for c in ("doc_id", "node", "n_shingles", *SKETCH))
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, kinds)
+    names = ["doc_id", "text_hash", "node", "n_shingles", *SKETCH]
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).mapInArrow(run, ", ".join(f"{c} long" for c in names))
 
 
 def shared_prefixes(docs: DataFrame, order: Order, percent: int = PERCENT) -> DataFrame:
@@ -231,7 +231,9 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int, orders: int) -> bool:
 def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int = PERCENT, orders: int = MORE_ORDERS) -> DataFrame:
     """Those of the stored ``pairs`` whose sets are similar; sets are made again from the texts that stand for these nodes."""
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    stand = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node").select("doc_id", "node")
+    stand = (nodes.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("s")).join(wanted, "node")
+             .select("node", F.col("s.doc_id").alias("own_id"), F.col("s.text_hash").alias("own_hash")))
+    own = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.xxhash64("text") == F.col("own_hash"))
 
     def check(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -240,7 +242,7 @@ def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int = P
             hits = [similar(a, others[at], percent, orders) for a, at in zip(shingle_sets(batch.column(2)), texts.indices.to_pylist())]
             yield batch.select([0, 1]).filter(pa.array(hits, pa.bool_()))
 
-    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(stand, "doc_id").select("node", "text"))
+    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(stand, own).select("node", "text"))
     both = looked_up(pairs.join(named_text(texts, "u", "a"), "u").withColumn("run", run_of("u")), ["v"], "run", named_text(texts, "v", "b"))
     found = stored(both.select("u", "v", "a", "b").mapInArrow(check, "u long, v long"))
     release(pairs, texts)
@@ -253,12 +255,13 @@ def named_text(texts: DataFrame, node: str, text: str) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """One row per document: doc_id, n_shingles and component_id, the least doc_id it is linked to directly or
-    through others.
+    """One row per document: doc_id, text_hash (XXH64), n_shingles and component_id, the least doc_id it is linked
+    to directly or through others.
 
     Two documents are linked if their sets of five-word shingles have a Jaccard similarity of at least
     ``percent`` / 100; case of A-Z and white space don't matter.  NULL and empty texts, and those of white
-    space alone, are linked to nothing.  Identifiers are expected to be unique.
+    space alone, are linked to nothing.  Rows that share an identifier are told apart by their texts; rows without one
+    link others but name no component.
     """
     nodes = stored(document_nodes(docs).withColumn("run", run_of("doc_id")))
     shared = stored(shared_prefixes(docs, common_grams(docs), percent))
@@ -272,15 +275,18 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     placed = parts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = with_group(placed, ["root"], "run", [F.min("first").alias("least")], [F.min("least").alias("component_id")])
     return (nodes.join(least.select("run", "node", "component_id"), ["run", "node"], "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+            .select("doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """One document of each group of near duplicates, the one with the least doc_id, as it was."""
-    gone = near_duplicates(docs, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("__gone"))
-    return docs.join(gone, docs["doc_id"] == gone["__gone"], "left_anti")
+    """One document of each group of near duplicates, the one with the least doc_id, as it was.
+
+    Documents without an identifier go if one of their group has one."""
+    gone = (near_duplicates(docs, percent).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .select(F.col("doc_id").alias("__gone"), F.col("text_hash").alias("__hash")).distinct())
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["__gone"]) & (F.xxhash64(docs["text"]) == gone["__hash"]), "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
-    return near_duplicates(read_table(spark, source_dir, "documents"))
+    return near_duplicates(read_table(spark, source_dir, "documents")).drop("text_hash")

@@ -277,10 +277,10 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Documents are read as UTF-8 bytes; NULL counts as empty, and texts shorter than ``length`` lose nothing.
     Of equal strings, the one in the document with the least doc_id, or that starts first in one document,
-    stays.  Identifiers must be unique.
+    stays.  Rows that share an identifier, or have none, lose nothing, so a passage that stands only in them stays.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = stored(sort_out(stretch_table(texts, length)))
+    found = stored(sort_out(stretch_table(texts.where("doc_id is not null"), length)))
 
     def cut(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -296,7 +296,8 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     segments = texts.join(kinds, "doc_id").select("doc_id", "text", "parts").mapInArrow(cut, "gram long, doc_id long, start long, segment binary")
     copies = found.where("gram is null").select("doc_id", "lo", "hi")
     ranges = copies.unionByName(compared(segments, length)).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("gone"))
-    return texts.join(ranges, "doc_id", "left")
+    shared = texts.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    return texts.join(ranges.join(shared, "doc_id", "left_anti"), "doc_id", "left")
 
 
 def kept_bytes(raw: bytes, ranges: list[dict] | None) -> tuple[bytes, int]:

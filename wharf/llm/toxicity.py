@@ -89,21 +89,30 @@ def train(labelled: DataFrame, bits: int = BITS, epochs: int = 3) -> tuple[np.nd
     return found["at"].to_numpy(np.int64), found["weight"].to_numpy()
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], bits: int = BITS) -> DataFrame:
-    """doc_id and score (0 to 1) of every document; empty and NULL texts get the intercept's."""
-    at, weight = model
+def text_scores(column: pa.Array, table: np.ndarray, bits: int = BITS) -> np.ndarray:
+    """Scores (0 to 1) of texts, from the table of all weights; empty and NULL texts get the intercept's."""
+    total = np.full(len(column), table[-1])
+    for block in text_blocks(column):
+        doc, gram = features(block, bits)
+        counts = table[gram] != 0
+        pairs = np.unique(doc[counts] << bits | gram[counts])
+        np.add.at(total, block.first + (pairs >> bits), table[pairs & (1 << bits) - 1])
+    return 1 / (1 + np.exp(-np.clip(total, -35, 35)))
+
+
+def weight_table(model: tuple[np.ndarray, np.ndarray], bits: int = BITS) -> np.ndarray:
+    """All weights, the intercept last, from those that aren't 0."""
+    table = np.zeros((1 << bits) + 1)
+    table[model[0]] = model[1]
+    return table
 
+
+def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], bits: int = BITS) -> DataFrame:
+    """doc_id and score of every document."""
     def run(batches) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((1 << bits) + 1)
-        table[at] = weight
+        table = weight_table(model, bits)
         for batch in batches:
-            total = np.full(batch.num_rows, table[-1])
-            for block in text_blocks(batch.column(1)):
-                doc, gram = features(block, bits)
-                counts = table[gram] != 0
-                pairs = np.unique(doc[counts] << bits | gram[counts])
-                np.add.at(total, block.first + (pairs >> bits), table[pairs & (1 << bits) - 1])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(text_scores(batch.column(1), table, bits))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
@@ -127,6 +136,18 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, limit: int = MAX_LABELLE
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED) -> DataFrame:
+    """The documents that score below 0.5, each row judged by its own text and left as it was."""
+    model, text = train(labelled_sample(docs, labels, limit=limit)), docs.columns.index("text")
+
+    def run(batches) -> Iterator[pa.RecordBatch]:
+        table = weight_table(model)
+        for batch in batches:
+            yield batch.filter(pa.array(text_scores(batch.column(text), table) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of all documents, learnt from the labels beside them."""
     return toxicity_scores(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
