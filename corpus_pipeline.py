@@ -16,15 +16,13 @@ from wharf.llm.exact_dedup import drop_copies
 from wharf.llm.ngram_join import drop_near_duplicates
 from wharf.llm.packing import pack_documents
 from wharf.llm.secret_scan import learn_ratio, redact
-from wharf.llm.toxicity import toxicity_scores
+from wharf.llm.toxicity import without_toxic
 from wharf.session import read_table, work_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the toxicity model, learnt from ``labels``, doesn't reject."""
-    scores = toxicity_scores(docs, read_table(spark, source_dir, "labels"))
-    toxic = scores.where("predicted = 1").select(F.col("doc_id").alias("__toxic")).distinct()
-    return docs.join(toxic, docs["doc_id"] == toxic["__toxic"], "left_anti")
+    return without_toxic(docs, read_table(spark, source_dir, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
