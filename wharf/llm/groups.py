@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharf.session import work_path
+from wharf.sinks.tables import session_setting
 
 RUNS = 64
+BATCH_BYTES = "16m"  # of the texts and sets that a Python worker holds at a time
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables that this process stored
 
 
@@ -22,7 +24,8 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = work_path(spark, "step")
-    df.write.parquet(folder)
+    with session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        df.write.parquet(folder)
     spark.sparkContext._jvm.System.gc()
     kept = spark.read.schema(df.schema).parquet(folder)
     _FOLDERS[kept] = folder
