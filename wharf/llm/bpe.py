@@ -31,7 +31,7 @@ from wharf.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 NEW_WORDS = 50_000
-KEPT_WORDS = 1_600_000
+KEPT_WORDS = 1_200_000
 TEXTS = 512
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _SETTLED = "\u0250"  # below it, all versions of Unicode agree on letters, digits and cases
