@@ -16,6 +16,7 @@ import hashlib
 import heapq
 import json
 import os
+import threading
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -32,6 +33,7 @@ from wharf.session import read_table
 VOCABULARY = "word_bpe_49k.json"
 NEW_WORDS = 50_000
 KEPT_WORDS = 1_200_000
+IDLE_SECONDS = 15
 TEXTS = 512
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _SETTLED = "\u0250"  # below it, all versions of Unicode agree on letters, digits and cases
@@ -50,7 +52,8 @@ def byte_letters() -> list[str]:
 class PairIndexCoder:
     """Encodes words by the pair occurrence index; decodes identifiers to text.
 
-    Tasks that follow each other in one Python worker share its coder, with the words coded so far.
+    Tasks that follow each other in one Python worker share its coder, with the words coded so far.  A worker
+    outlives its tasks, so :meth:`encode_batch` lets the words go once no texts have come for some seconds.
     """
 
     def __init__(self, vocabulary: str):
@@ -71,6 +74,7 @@ class PairIndexCoder:
         self.tokens = {i: t for t, i in chain(vocab.items(), self.special.items())}
         self.special_pattern = "(" + "|".join(map(regex.escape, self.special)) + ")"
         self.library = Tokenizer.from_str(vocabulary)
+        self.lock, self.idle = threading.Lock(), None
         self.forget()
 
     @classmethod
@@ -165,6 +169,23 @@ class PairIndexCoder:
         for chunks in split:
             yield b"".join(map(self.known.__getitem__, chunks))
 
+    def encode_batch(self, texts: list[str | None]) -> list[bytes]:
+        """Identifiers of each text; the words coded for them are kept until the coder has been idle for a while."""
+        with self.lock:
+            if self.idle:
+                self.idle.cancel()
+            coded = list(self.encode(texts))
+            self.idle = threading.Timer(IDLE_SECONDS, self.rest)
+            self.idle.daemon = True
+            self.idle.start()
+            return coded
+
+    def rest(self) -> None:
+        """Give the memory of coded words and of read batches back to the system."""
+        with self.lock:
+            self.forget()
+        pa.default_memory_pool().release_unused()
+
     def decode(self, ids: Iterable[int]) -> str:
         """Text of identifiers: their tokens, special ones too, joined by single spaces."""
         return " ".join(map(self.tokens.__getitem__, ids))
@@ -186,7 +207,7 @@ def encoded_batches(coder: PairIndexCoder, batches: Iterable[pa.RecordBatch]) ->
     for batch in batches:
         for at in range(0, batch.num_rows, TEXTS):
             part = batch.slice(at, TEXTS)
-            yield part.column(0).to_pylist(), list(coder.encode(part.column(1).to_pylist()))
+            yield part.column(0).to_pylist(), coder.encode_batch(part.column(1).to_pylist())
 
 
 def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
