@@ -10,7 +10,7 @@ import time
 from pyspark.sql import functions as F
 
 from wharf.operators import cells
-from wharf.plans import landing, stays
+from wharf.plans import landing, ledger, stays
 from wharf.streaming import topics
 
 STAGING = ("num_hospitalisation BIGINT, id_patient BIGINT, identifiant_organisation STRING, code_diagnostic STRING, "
@@ -65,6 +65,18 @@ def test_upsert_any_grouping_gives_the_same_rows(spark, scratch):
     assert [r for r in whole if r[0] == 1][0][4] == "y"
 
 
+def test_cell_import_sorts_a_bounded_number_of_cells_in_a_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(cells, "TASK_CELLS", 60)
+    lines = [(f"r{i:03}", "2020-01-01", None, "Ro", "Toys", str(i), "Cash") for i in [*range(300), 7, 7]]
+    purchases = spark.createDataFrame(lines, "row_key string, purchase_date string, purchase_time string, store string, "
+                                             "product string, cost string, payment string")
+    found = ledger.import_purchases(spark, purchases, f"{scratch}/bounded_cells", 3)
+    tasks = found.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    assert len(tasks) > 20 and max(r["count"] for r in tasks) <= 180
+    keys = [(r.row_key, r.qualifier) for r in found.collect()]
+    assert keys == sorted(set(keys)) and len(keys) == 1800
+
+
 def test_cells_put_is_independent_of_batching(spark):
     log = spark.createDataFrame([
         ("r1", "sales", "amount", 5, "$1.00", 1), ("r1", "sales", "amount", 7, "$2.00", 2),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -17,6 +17,7 @@ from wharf.functions.numbers import currency_amount
 from wharf.operators.relational import constant_join
 
 CELL = ["row_key", "family", "qualifier"]
+TASK_CELLS = 1_000_000
 
 
 def cells_import(df: DataFrame, row_key: str, family: str, mapping: Mapping[str, str], version: int) -> DataFrame:
@@ -30,11 +31,23 @@ def cells_import(df: DataFrame, row_key: str, family: str, mapping: Mapping[str,
                        F.lit(version).cast("bigint").alias("version"), "value")
 
 
+def sort_tasks(spark: SparkSession, cells: int) -> int:
+    """Into how many tasks to deal this many cells for sorting: one per core at least, and so many that a task's
+    memory doesn't grow with the table."""
+    return max(spark.sparkContext.defaultParallelism, -(-cells // TASK_CELLS))
+
+
+def in_key_order(cells: DataFrame, partitions: int) -> DataFrame:
+    """All cells in byte order of their keys, sorted in ``partitions`` tasks."""
+    return cells.repartitionByRange(partitions, *CELL).sortWithinPartitions(*CELL)
+
+
 def store_cells(cells: DataFrame, path: str, partitions: int | None = None) -> None:
     """Replace the cell table at ``path``, range-partitioned and sorted by row key.
 
     Without an explicit count the range exchange uses the session's shuffle partitions and
-    adaptive execution merges small ranges, so file sizes follow the data volume.  The
+    adaptive execution merges small ranges by their compressed size, which says little about the
+    memory that sorting takes; :func:`sort_tasks` gives a count that bounds it.  The
     range exchange also clusters every cell key, so the de-duplication of cells runs inside
     it without a second shuffle."""
     ranged = cells.repartitionByRange(partitions, "row_key") if partitions else cells.repartitionByRange("row_key")

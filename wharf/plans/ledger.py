@@ -19,8 +19,9 @@ def import_purchases(spark: SparkSession, purchases: DataFrame, path: str, load_
     """Replace the cell table at ``path`` with one 'cf' cell per purchase field, every cell at
     ``load_version``; return the table in row-key byte order."""
     imported = cells.cells_import(purchases, "row_key", "cf", PURCHASE_CELLS, load_version)
-    cells.store_cells(imported, path)
-    return spark.read.parquet(path).orderBy(*cells.CELL)
+    tasks = cells.sort_tasks(spark, purchases.count() * len(PURCHASE_CELLS))
+    cells.store_cells(imported, path, tasks)
+    return cells.in_key_order(spark.read.parquet(path), tasks)
 
 
 def apply_write_log(spark: SparkSession, stored_path: str | None, log: DataFrame, out_path: str) -> DataFrame:
@@ -30,7 +31,7 @@ def apply_write_log(spark: SparkSession, stored_path: str | None, log: DataFrame
     else:
         stored = spark.read.parquet(stored_path)
     merged = cells.cells_put(stored.select(*log.columns), log)
-    cells.store_cells(merged, out_path)
+    cells.store_cells(merged, out_path, cells.sort_tasks(spark, stored.count() + log.count()))
     return spark.read.parquet(out_path)
 
 
